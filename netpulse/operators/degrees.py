@@ -59,13 +59,12 @@ def graph_summary(deg: DataFrame) -> DataFrame:
 def distribution(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """``(value, n, p)``: how many input rows hold each value of ``col`` and their share.
 
-    The total is a one-row aggregate joined back by broadcast; there is no
-    unpartitioned window."""
+    The total is a scalar subquery, computed once; there is no unpartitioned
+    window and no join."""
     name = name or col
     counts = df.groupBy(F.col(col).alias(name)).agg(F.count(F.lit(1)).alias("n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select(name, "n", (F.col("n") / F.col("_total")).alias("p")))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.select(name, "n", (F.col("n") / total).alias("p"))
 
 
 def degree_distribution(g: Graph, direction: str = "degree") -> DataFrame:

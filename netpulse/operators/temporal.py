@@ -147,10 +147,10 @@ def in_degree_distribution_series(log: DataFrame, interval: int = HOUR) -> DataF
     level = moves.select("degree", "t",
                          F.sum("d").over(w.rowsBetween(*RUNNING)).alias("n"),
                          F.lead("t").over(w).alias("t_next"))
-    bounds = time_bounds(log, interval).select("t_end")
+    t_end = time_bounds(log, interval).select("t_end").scalar()
     step = F.lit(interval).cast("long")
-    last = F.coalesce(F.col("t_next") - step, F.col("t_end"))
-    filled = (level.where(F.col("n") > 0).crossJoin(F.broadcast(bounds))
+    last = F.coalesce(F.col("t_next") - step, t_end)
+    filled = (level.where(F.col("n") > 0)
               .select("degree", F.col("n").cast("long").alias("n"),
                       F.explode(F.sequence("t", last, step)).alias("t")))
     m = F.sum("n").over(Window.partitionBy("t"))
@@ -179,17 +179,15 @@ def change_log(log: DataFrame, step: int = HOUR) -> DataFrame:
     partial step is kept.  Every endpoint gets one ``add_vertex`` at the step of
     its earliest row, every ordered pair one ``add_edge`` at the step of its
     earliest row; later rows of a pair add nothing."""
-    t0 = log.agg(F.min("ts").alias("t0"))
+    t0 = log.agg(F.min("ts")).scalar()
     verts = (log.select(F.inline(F.array(F.struct(F.col("src").alias("v"), "ts"),
                                          F.struct(F.col("dst").alias("v"), "ts"))))
              .groupBy("v").agg(F.min("ts").alias("ts")))
     pairs = log.groupBy("src", "dst").agg(F.min("ts").alias("ts"))
-    v = (verts.crossJoin(F.broadcast(t0))
-         .select(anchored_step("ts", "t0", step).alias("t"), F.lit("add_vertex").alias("change"),
-                 F.col("v").alias("src"), F.lit(None).cast("long").alias("dst")))
-    e = (pairs.crossJoin(F.broadcast(t0))
-         .select(anchored_step("ts", "t0", step).alias("t"), F.lit("add_edge").alias("change"),
-                 "src", "dst"))
+    v = verts.select(anchored_step("ts", t0, step).alias("t"), F.lit("add_vertex").alias("change"),
+                     F.col("v").alias("src"), F.lit(None).cast("long").alias("dst"))
+    e = pairs.select(anchored_step("ts", t0, step).alias("t"), F.lit("add_edge").alias("change"),
+                     "src", "dst")
     return v.unionByName(e)
 
 
@@ -201,15 +199,12 @@ def adjacency_frames(log: DataFrame, step: int = HOUR, bins: int = 500,
 
     Steps follow :func:`change_log`'s rule, anchored at ``origin`` or, by default,
     the first timestamp.  ``lo`` and ``hi`` default to the extreme endpoint ids."""
-    params = log.agg(F.min("ts").alias("t0"),
-                     F.least(F.min("src"), F.min("dst")).alias("lo"),
-                     F.greatest(F.max("src"), F.max("dst")).alias("hi"))
-    params = params.select(
-        (F.lit(origin).cast("long") if origin is not None else F.col("t0")).alias("t0"),
-        (F.lit(lo).cast("long") if lo is not None else F.col("lo")).alias("lo"),
-        (F.lit(hi).cast("long") if hi is not None else F.col("hi")).alias("hi"))
-    cells = log.crossJoin(F.broadcast(params)).select(
-        anchored_step("ts", "t0", step).alias("t"),
-        grid_bin("src", "lo", "hi", bins).alias("x"),
-        grid_bin("dst", "lo", "hi", bins).alias("y"))
+    t0 = F.lit(origin).cast("long") if origin is not None else log.agg(F.min("ts")).scalar()
+    lo_c = (F.lit(lo).cast("long") if lo is not None
+            else log.agg(F.least(F.min("src"), F.min("dst"))).scalar())
+    hi_c = (F.lit(hi).cast("long") if hi is not None
+            else log.agg(F.greatest(F.max("src"), F.max("dst"))).scalar())
+    cells = log.select(anchored_step("ts", t0, step).alias("t"),
+                       grid_bin("src", lo_c, hi_c, bins).alias("x"),
+                       grid_bin("dst", lo_c, hi_c, bins).alias("y"))
     return cells.groupBy("t", "x", "y").agg(F.count(F.lit(1)).alias("n"))
