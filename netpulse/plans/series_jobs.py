@@ -256,3 +256,8 @@ def approx_hourly_distinct_actors(spark: SparkSession, folder: str,
     more than a register update."""
     v = temporal.with_bucket(_valid(spark, folder), HOUR)
     return v.groupBy("t").agg(F.approx_count_distinct("src", rsd).cast("double").alias("n_actors"))
+
+
+def clustering_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean local clustering coefficient of the cumulative activity graph at every hour."""
+    return temporal.clustering_series(_valid(spark, folder), HOUR)

@@ -195,3 +195,27 @@ SELECT (SELECT count(*) FROM v) AS n_vertices, (SELECT count(*) FROM e) AS n_edg
   (SELECT stddev_pop(d) FROM outd) AS out_stdev, (SELECT max(d) FROM outd) AS out_max, (SELECT min(d) FROM outd) AS out_min,
   (SELECT avg(coefficient) FROM lc) AS avg_clustering
 """
+
+
+# -- null model -------------------------------------------------------------------------------
+
+
+def null_model_clustering(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+    """Mean clustering of R-MAT graphs with as many vertices and distinct directed
+    pairs as the follower and the activity graph, beside each observed mean.
+
+    ``(graph, n, m, avg_coefficient, observed_avg_coefficient)``."""
+    from netpulse.sources.generators import rmat_edges
+    rows = []
+    for name, g in (("follower", tables.follower_graph(spark, folder)),
+                    ("activity", tables.activity_graph(spark, folder))):
+        n = g.vertices.count()
+        m = g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().count()
+        observed = cl.average_clustering(cl.local_clustering(g)).first()[0]
+        size = 2 ** max(1, (max(n, 2) - 1).bit_length())
+        m = min(m, size * size // 4)
+        model = Graph.from_edges(rmat_edges(spark, n, m, seed))
+        avg = cl.average_clustering(cl.local_clustering(model)).first()[0]
+        rows.append((name, n, m, avg, observed))
+    return spark.createDataFrame(rows, "graph string, n long, m long, avg_coefficient double, "
+                                       "observed_avg_coefficient double")
