@@ -261,3 +261,8 @@ def approx_hourly_distinct_actors(spark: SparkSession, folder: str,
 def clustering_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean local clustering coefficient of the cumulative activity graph at every hour."""
     return temporal.clustering_series(_valid(spark, folder), HOUR)
+
+
+def component_series(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` largest weak components of the cumulative activity graph at every hour."""
+    return temporal.component_series(spark, _valid(spark, folder), HOUR, k)

@@ -31,3 +31,20 @@ def test_clustering_series_matches_snapshots(spark, seed):
         edges = [(s, d) for s, d, ts in rows if ts - ts % 3600 <= t]
         cc = brute.clustering(edges)
         assert got[t] == pytest.approx(sum(v[2] for v in cc.values()) / len(cc))
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_component_series_matches_snapshots(spark, seed):
+    from collections import Counter
+    rows = _log(seed, n=30, rows=40)
+    df = spark.createDataFrame(rows, "src long, dst long, ts long")
+    got = {}
+    for r in temporal.component_series(spark, df).collect():
+        got.setdefault(r["t"], []).append((r["rank"], r["component"], r["size"]))
+    lo, hi = min(r[2] for r in rows) // 3600 * 3600, max(r[2] for r in rows) // 3600 * 3600
+    assert sorted(got) == list(range(lo, hi + 1, 3600))
+    for t, ranks in got.items():
+        edges = [(s, d) for s, d, ts in rows if ts - ts % 3600 <= t]
+        sizes = Counter(brute.components(edges).values())
+        want = sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+        assert sorted(ranks) == [(i + 1, c, n) for i, (c, n) in enumerate(want)]
