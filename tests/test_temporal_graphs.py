@@ -48,3 +48,19 @@ def test_component_series_matches_snapshots(spark, seed):
         sizes = Counter(brute.components(edges).values())
         want = sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
         assert sorted(ranks) == [(i + 1, c, n) for i, (c, n) in enumerate(want)]
+
+
+def test_path_length_series_matches_snapshots(spark):
+    import hashlib
+    rows = _log(5, n=25, rows=60)
+    df = spark.createDataFrame(rows, "src long, dst long, ts long")
+    from netpulse.operators.paths import path_length_series
+    got = {r["t"]: r["max_mean_dist"] for r in path_length_series(spark, df, 3600, 5).collect()}
+    lo, hi = min(r[2] for r in rows) // 3600 * 3600, max(r[2] for r in rows) // 3600 * 3600
+    assert sorted(got) == list(range(lo, hi + 1, 3600))
+    for t, value in got.items():
+        edges = [(s, d) for s, d, ts in rows if ts - ts % 3600 <= t]
+        verts = brute.vertices(edges)
+        marks = sorted(verts, key=lambda i: (hashlib.md5(f"1:{i}".encode()).hexdigest(), i))[:5]
+        want = max(sum(brute.distances_to(edges, L).values()) / len(verts) for L in marks)
+        assert value == pytest.approx(want)
