@@ -196,3 +196,17 @@ WITH v AS (SELECT src AS id FROM follow_edges UNION SELECT dst FROM follow_edges
 SELECT CAST(row_number() OVER (ORDER BY md5('1:' || CAST(id AS VARCHAR)), id) - 1 AS BIGINT) AS iteration, id
 FROM v ORDER BY md5('1:' || CAST(id AS VARCHAR)), id LIMIT 100
 """
+
+
+def approx_degree_quantiles(spark: SparkSession, folder: str,
+                            qs: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),
+                            accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of follower-graph total degree.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per task; its rank
+    error is at most ``1 / accuracy`` of the vertex count (0.01% by default)."""
+    deg = degrees(tables.follower_graph(spark, folder))
+    values = deg.agg(F.percentile_approx("degree", list(qs), accuracy).alias("v"))
+    pairs = values.select(F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
+                                                 F.col("v").alias("degree"))).alias("p"))
+    return pairs.select(F.col("p.q").cast("double").alias("q"), F.col("p.degree").cast("long").alias("degree"))

@@ -190,3 +190,29 @@ def stream_ingest_activity_lines(spark: SparkSession, folder: str, run: StreamRu
     run = run or StreamRun.fresh(spark, "stream_ingest_activity_lines")
     ingest_lines_stream(spark, folder, run)
     return read_appended(spark, f"{run.out_dir}/log", LINE_SCHEMA)
+
+
+# Reference SQL for the final tables: each equals the batch result over the whole log.
+STREAM_NEW_EDGES_SQL = """
+SELECT src, dst, min(ingested_at) AS first_ingested_at FROM activity_log WHERE dst IS NOT NULL GROUP BY src, dst
+"""
+STREAM_HOURLY_ACTION_RATE_SQL = """
+SELECT ts - ts % 3600 AS t, count(*) AS n FROM activity_log WHERE dst IS NOT NULL GROUP BY 1
+"""
+STREAM_ACTIVATED_USERS_SQL = """
+SELECT src, min(ts) AS first_ts, min(ts) - min(ts) % 3600 AS t FROM activity_log WHERE dst IS NOT NULL GROUP BY src
+"""
+STREAM_RUNNING_DEGREES_SQL = """
+WITH e AS (SELECT src, dst FROM activity_log WHERE dst IS NOT NULL),
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e)
+SELECT v.id, (SELECT count(*) FROM e WHERE e.dst = v.id) AS in_degree,
+       (SELECT count(*) FROM e WHERE e.src = v.id) AS out_degree FROM v
+"""
+STREAM_ADJACENCY_FRAMES_SQL = """
+WITH v AS (SELECT src, dst, ts FROM activity_log WHERE dst IS NOT NULL)
+SELECT 1772409600 + CAST(ceil((ts - 1772409600) / 3600.0) AS BIGINT) * 3600 AS t,
+  CAST(least(greatest(((src - 1000000000000000)::HUGEINT * 500) // 1000000000000, 0), 499) AS INTEGER) AS x,
+  CAST(least(greatest(((dst - 1000000000000000)::HUGEINT * 500) // 1000000000000, 0), 499) AS INTEGER) AS y,
+  count(*) AS n
+FROM v GROUP BY 1, 2, 3
+"""

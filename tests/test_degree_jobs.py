@@ -23,3 +23,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
     assert_frames_match(spark_pdf(job(spark, folder)), duck(folder, sql))
+
+
+def test_degree_quantiles_within_rank_error(spark, sf001):
+    got = spark_pdf(j.approx_degree_quantiles(spark, sf001))
+    degs = sorted(duck(sf001, "SELECT count(*) AS d FROM (SELECT src AS id FROM follow_edges UNION ALL "
+                              "SELECT dst FROM follow_edges) GROUP BY id")["d"].tolist())
+    n = len(degs)
+    assert list(got["q"]) == [0.5, 0.9, 0.99, 0.999]
+    for q, d in zip(got["q"], got["degree"]):
+        positions = [i + 1 for i, x in enumerate(degs) if x == d]
+        assert positions and min(abs(r - q * n) for r in positions) <= 0.01 * n
