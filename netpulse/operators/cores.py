@@ -27,7 +27,8 @@ def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFram
     from per-(vertex, neighbour value) weights: a hub costs one row per distinct
     neighbour value, not one per neighbour."""
     adj = weighted_adjacency(g.edges)
-    nb = adj.where(F.col("x") != F.col("y")).persist()
+    # Partitioned by x once, so each round shuffles only the small active set.
+    nb = adj.where(F.col("x") != F.col("y")).repartition("x").persist()
     loops = adj.where(F.col("x") == F.col("y")).select(F.col("x").alias("id"), F.col("w").alias("selfw"))
     deg = adj.groupBy(F.col("x").alias("id")).agg(F.sum("w").alias("deg"))
     state = (g.vertices.join(deg, "id", "left").join(loops, "id", "left")
@@ -70,31 +71,34 @@ def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> D
     Starts from each vertex's number of distinct neighbours and repeatedly
     replaces it with the h-index of its neighbours' values (the largest h with
     at least h neighbours valued h or more) until nothing changes.  The h-index
-    is taken from per-(vertex, value) counts, so a hub costs one row per
-    distinct neighbour value, not one per neighbour.  Vertices with only
-    self-loops get 0."""
-    nb = both_directions(simple_pairs(g.edges)).persist()
+    is taken from per-(vertex, value) counts, with values capped at the vertex's
+    own, so a hub costs one row per distinct neighbour value, not one per
+    neighbour.  Each round recomputes only neighbours of vertices that changed.
+    Vertices with only self-loops get 0."""
+    nb = both_directions(simple_pairs(g.edges)).repartition("x").persist()
     sdeg = nb.groupBy(F.col("x").alias("id")).agg(F.count(F.lit(1)).cast("long").alias("core"))
     core = g.vertices.join(sdeg, "id", "left").select(
         "id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
     rounds = Rounds(spark, "exact_coreness", max_rounds)
     core = rounds.cut(core)
+    active = core.select("id")
     while True:
         rounds.tick()
-        vals = (nb.join(core.select(F.col("id").alias("y"), F.col("core").alias("c")), "y")
-                .join(core.select(F.col("id").alias("x"), F.col("core").alias("own")), "x")
+        own = core.join(active, "id", "left_semi").select(F.col("id").alias("x"), F.col("core").alias("own"))
+        vals = (nb.join(own, "x")
+                .join(core.select(F.col("id").alias("y"), F.col("core").alias("c")), "y")
                 .select("x", F.least("c", "own").alias("c")))
         counts = vals.groupBy("x", "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("x").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
         h = (counts.select("x", "c", F.sum("k").over(w).alias("atleast"))
              .groupBy(F.col("x").alias("id")).agg(F.max(F.least("c", "atleast")).cast("long").alias("h")))
-        new = core.join(h, "id", "left").select(
-            "id", F.least("core", F.coalesce("h", F.lit(0))).cast("long").alias("core"),
-            (F.coalesce("h", F.lit(0)) < F.col("core")).alias("changed"))
-        new = rounds.cut(new)
-        n_changed = new.where("changed").count()
-        core = new.select("id", "core")
-        if n_changed == 0:
+        core = rounds.cut(core.join(h, "id", "left").select(
+            "id", F.least("core", F.coalesce("h", "core")).cast("long").alias("core"),
+            (F.coalesce("h", "core") < F.col("core")).alias("changed")))
+        changed = core.where("changed").select(F.col("id").alias("y"))
+        if changed.limit(1).count() == 0:
             break
+        active = nb.join(changed, "y", "left_semi").select(F.col("x").alias("id")).distinct()
+        core = core.select("id", "core")
     nb.unpersist()
-    return core
+    return core.select("id", "core")
