@@ -27,8 +27,10 @@ def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFram
     from per-(vertex, neighbour value) weights: a hub costs one row per distinct
     neighbour value, not one per neighbour."""
     adj = weighted_adjacency(g.edges)
-    # Partitioned by x once, so each round shuffles only the small active set.
-    nb = adj.where(F.col("x") != F.col("y")).repartition("x").persist()
+    # Not pre-partitioned by vertex: a hub holding a large share of the edges
+    # would make one task scan them every round.  Adaptive execution broadcasts
+    # small active sets and splits skewed partitions of the per-round joins.
+    nb = adj.where(F.col("x") != F.col("y")).persist()
     loops = adj.where(F.col("x") == F.col("y")).select(F.col("x").alias("id"), F.col("w").alias("selfw"))
     deg = adj.groupBy(F.col("x").alias("id")).agg(F.sum("w").alias("deg"))
     state = (g.vertices.join(deg, "id", "left").join(loops, "id", "left")
@@ -75,7 +77,7 @@ def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> D
     own, so a hub costs one row per distinct neighbour value, not one per
     neighbour.  Each round recomputes only neighbours of vertices that changed.
     Vertices with only self-loops get 0."""
-    nb = both_directions(simple_pairs(g.edges)).repartition("x").persist()
+    nb = both_directions(simple_pairs(g.edges)).persist()
     sdeg = nb.groupBy(F.col("x").alias("id")).agg(F.count(F.lit(1)).cast("long").alias("core"))
     core = g.vertices.join(sdeg, "id", "left").select(
         "id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))

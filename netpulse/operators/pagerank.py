@@ -30,7 +30,7 @@ def pagerank(spark: SparkSession, g: Graph, tol: float = 1e-4, reset: float = RE
     out = g.edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weights = (g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
                .join(out, "src").select("src", "dst", (F.col("k") / F.col("out")).alias("w")))
-    weights = weights.repartition("src").persist()
+    weights = weights.persist()
     vertices = g.vertices.persist()
     rounds = Rounds(spark, "pagerank", max_rounds)
     frontier = rounds.cut(vertices.select(F.col("id").alias("src"), F.lit(reset).alias("delta"))

@@ -210,3 +210,51 @@ def approx_degree_quantiles(spark: SparkSession, folder: str,
     pairs = values.select(F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
                                                  F.col("v").alias("degree"))).alias("p"))
     return pairs.select(F.col("p.q").cast("double").alias("q"), F.col("p.degree").cast("long").alias("degree"))
+
+
+def follower_degree_assortativity(spark: SparkSession, folder: str) -> DataFrame:
+    """Degree assortativity of the follower graph: the Pearson correlation of the total
+    degrees at the two ends of every follow row (repeats and self-loops kept).
+
+    Positive when popular users follow popular users.  Null when either end's
+    degree is constant."""
+    e = edge_endpoint_degrees(spark, folder).select(F.col("src_degree").cast("double").alias("a"),
+                                                    F.col("dst_degree").cast("double").alias("b"))
+    m = e.agg(F.count(F.lit(1)).alias("n_edges"), F.covar_pop("a", "b").alias("cov"),
+              F.stddev_pop("a").alias("sa"), F.stddev_pop("b").alias("sb"))
+    r = F.when((F.col("sa") > 0) & (F.col("sb") > 0), F.col("cov") / (F.col("sa") * F.col("sb")))
+    return m.select("n_edges", r.alias("assortativity"))
+
+
+FOLLOWER_DEGREE_ASSORTATIVITY_SQL = _total_degree_sql("SELECT src, dst FROM follow_edges") + """,
+x AS (SELECT a.degree::DOUBLE AS a, b.degree::DOUBLE AS b FROM e JOIN deg a ON e.src = a.id JOIN deg b ON e.dst = b.id)
+SELECT count(*) AS n_edges,
+       CASE WHEN stddev_pop(a) > 0 AND stddev_pop(b) > 0 THEN covar_pop(a, b) / (stddev_pop(a) * stddev_pop(b)) END
+       AS assortativity FROM x
+"""
+
+
+def activity_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per normalised kind (null and unknown codes as their own groups): distinct
+    directed pairs between two different users, how many of them also occur
+    reversed with the same kind, and that share."""
+    from netpulse.sources.tables import valid_actions, with_kind
+    v = with_kind(valid_actions(tables.activity_log(spark, folder)))
+    pairs = v.where(F.col("src") != F.col("dst")).select("kind", "src", "dst").distinct()
+    rev = pairs.select(F.col("kind").alias("_k"), F.col("dst").alias("_s"), F.col("src").alias("_d"),
+                       F.lit(1).alias("_r"))
+    cond = (F.col("kind").eqNullSafe(F.col("_k")) & (F.col("src") == F.col("_s"))
+            & (F.col("dst") == F.col("_d")))
+    j = pairs.join(rev, cond, "left").select("kind", "_r")
+    out = j.groupBy("kind").agg(F.count(F.lit(1)).alias("n_pairs"), F.count("_r").alias("n_reciprocated"))
+    return out.select("kind", "n_pairs", "n_reciprocated",
+                      (F.col("n_reciprocated") / F.col("n_pairs")).alias("share"))
+
+
+ACTIVITY_RECIPROCITY_SQL = """
+WITH p AS (SELECT DISTINCT upper(trim(kind, ' ' || chr(9))) AS kind, src, dst FROM activity_log
+           WHERE dst IS NOT NULL AND src <> dst)
+SELECT p.kind, count(*) AS n_pairs, count(q.src) AS n_reciprocated, count(q.src)::DOUBLE / count(*) AS share
+FROM p LEFT JOIN p q ON q.src = p.dst AND q.dst = p.src AND q.kind IS NOT DISTINCT FROM p.kind
+GROUP BY p.kind
+"""

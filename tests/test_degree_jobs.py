@@ -15,6 +15,8 @@ CASES = [
     (j.account_degree_profile, j.ACCOUNT_DEGREE_PROFILE_SQL),
     (j.dangling_activity_ids, j.DANGLING_ACTIVITY_IDS_SQL),
     (j.sample_vertices, j.SAMPLE_VERTICES_SQL),
+    (j.follower_degree_assortativity, j.FOLLOWER_DEGREE_ASSORTATIVITY_SQL),
+    (j.activity_reciprocity, j.ACTIVITY_RECIPROCITY_SQL),
 ]
 
 
