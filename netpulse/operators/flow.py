@@ -61,11 +61,12 @@ def shortest_augmenting_path(spark: SparkSession, cap: DataFrame, flow: DataFram
         best = (cand.groupBy("v").agg(F.min(F.struct((-F.col("b")).alias("nb"), "path")).alias("m"))
                 .select("v", F.col("m.path").alias("path"), (-F.col("m.nb")).alias("b")))
         best = rounds.keep(best)
-        hit = best.where(F.col("v") == F.lit(target)).first()
-        if hit is not None:
-            found = (list(hit["path"]), int(hit["b"]))
+        probe = best.agg(F.count(F.lit(1)).alias("n"),
+                         F.max(F.when(F.col("v") == F.lit(target), F.struct("b", "path"))).alias("hit")).first()
+        if probe["hit"] is not None:
+            found = (list(probe["hit"]["path"]), int(probe["hit"]["b"]))
             break
-        if best.limit(1).count() == 0:
+        if probe["n"] == 0:
             break
         visited = rounds.cut(visited.unionByName(best.select("v")))
         frontier = best
