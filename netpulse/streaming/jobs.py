@@ -51,13 +51,13 @@ def new_edges_stream(spark: SparkSession, folder: str, run: StreamRun) -> dict:
     ``ingested_at`` among its rows.  Each batch is reduced to one row per pair and
     anti-joined with the pairs emitted by earlier batches."""
     out = f"{run.out_dir}/pairs"
-    schema = StructType().add("src", "long").add("dst", "long").add("first_ingested_at", "timestamp")
+    with_batch = (StructType().add("src", "long").add("dst", "long")
+                  .add("first_ingested_at", "timestamp").add("batch", "long"))
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark_ = df.sparkSession
         firsts = df.groupBy("src", "dst").agg(F.min("ingested_at").alias("first_ingested_at"))
-        earlier = read_appended(spark_, out, schema.add("batch", "long")) \
-            .where(F.col("batch") < batch_id).select("src", "dst")
+        earlier = read_appended(spark_, out, with_batch).where(F.col("batch") < batch_id).select("src", "dst")
         new = firsts.join(earlier, ["src", "dst"], "left_anti")
         batch_writer(out)(new, batch_id)
 

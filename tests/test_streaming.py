@@ -5,10 +5,10 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from netpulse.operators import temporal
 from netpulse.operators.degrees import degrees
-from netpulse.graph import Graph
 from netpulse.plans import loader_jobs, series_jobs
 from netpulse.sources import tables
 from netpulse.streaming import jobs as sj
@@ -59,8 +59,7 @@ BATCH = {
     "stream_hourly_action_rate": lambda s, f: series_jobs.hourly_action_rate(s, f),
     "stream_running_degrees": lambda s, f: degrees(tables.activity_graph(s, f)).select("id", "in_degree", "out_degree"),
     "stream_activated_users": lambda s, f: tables.valid_actions(tables.activity_log(s, f)).groupBy("src")
-        .agg(__import__("pyspark.sql.functions", fromlist=["min"]).min("ts").alias("first_ts"))
-        .select("src", "first_ts", temporal.bucket_start("first_ts").alias("t")),
+        .agg(F.min("ts").alias("first_ts")).select("src", "first_ts", temporal.bucket_start("first_ts").alias("t")),
     "stream_ingest_activity_lines": lambda s, f: loader_jobs.load_activity_log(s, f),
 }
 
@@ -74,7 +73,6 @@ def test_stream_equals_batch(spark, split_folder, name):
 
 
 def test_new_edges_after_restart(spark, split_folder):
-    from pyspark.sql import functions as F
     run = _run(spark, "new-edges")
     folder, add = _growing_input(split_folder, 2)
     sj.new_edges_stream(spark, folder, run)
