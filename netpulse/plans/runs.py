@@ -56,10 +56,11 @@ def clustering(spark: SparkSession, folder: str, out_dir: str, graph: str = "fol
     return {"average": cl.average_clustering(lc), "top": structure_jobs.top_clustering(g, k), "by_degree": ck}
 
 
-def components(spark: SparkSession, folder: str, graph: str = "follower") -> dict:
-    """Component sizes, the fragmentation summary and the largest component."""
+def components(spark: SparkSession, folder: str, out_dir: str, graph: str = "follower") -> dict:
+    """Component sizes (written as CSV), the fragmentation summary and the largest component."""
     sizes = (structure_jobs.follower_components(spark, folder) if graph == "follower"
              else structure_jobs.activity_components(spark, folder)).persist()
+    write_table(sizes, f"{out_dir}/component_sizes", order=["component"])
     return {"sizes": sizes, "summary": component_summary(sizes),
             "largest": top_k(sizes, 1, [F.desc("size"), F.asc("component")])}
 
@@ -88,9 +89,14 @@ def mean_distances(spark: SparkSession, folder: str, out_dir: str) -> dict:
     return {"means": means}
 
 
-def all_pairs_preview(spark: SparkSession, folder: str, n: int = 1000) -> dict:
-    """Any ``n`` rows of the activity graph's all-pairs distances."""
-    return {"preview": path_jobs.all_pairs_preview(path_jobs.activity_all_pairs_distances(spark, folder), n)}
+def all_pairs(spark: SparkSession, folder: str, out_dir: str, n: int = 1000) -> dict:
+    """The activity graph's all-pairs distances written as Parquet, and any ``n`` rows
+    of them as a preview."""
+    from netpulse.sources.sinks import write_parquet
+    dist = path_jobs.activity_all_pairs_distances(spark, folder)
+    write_parquet(dist, f"{out_dir}/all_pairs_distances")
+    saved = spark.read.parquet(f"{out_dir}/all_pairs_distances")
+    return {"preview": path_jobs.all_pairs_preview(saved, n)}
 
 
 def action_rate(spark: SparkSession, folder: str, out_dir: str) -> dict:
@@ -117,8 +123,9 @@ def series(spark: SparkSession, folder: str, out_dir: str) -> dict:
 
 RUNS = {
     "follower_degrees": follower_degrees, "activity_degrees": activity_degrees,
-    "clustering": clustering, "shells": shells, "mean_distances": mean_distances,
-    "action_rate": action_rate, "series": series,
+    "clustering": clustering, "shells": shells, "components": components,
+    "mean_distances": mean_distances, "all_pairs": all_pairs, "action_rate": action_rate,
+    "series": series,
 }
 
 

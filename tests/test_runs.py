@@ -33,3 +33,12 @@ def test_shells_run_writes_vertex_shells(spark, sf0001):
     rep = runs.shells(spark, sf0001, out)
     assert len(_csv_rows(f"{out}/shells")) == rep["shells"].count()
     assert rep["innermost"].count() == 5
+
+
+def test_components_and_all_pairs_runs(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="netpulse-run-")
+    rep = runs.components(spark, sf0001, out)
+    sizes = _csv_rows(f"{out}/component_sizes")
+    assert sum(int(r[1]) for r in sizes) == rep["summary"].first()["n_vertices"]
+    prev = runs.all_pairs(spark, sf0001, out)["preview"]
+    assert prev.count() == 1000
