@@ -67,7 +67,8 @@ def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFram
     return result
 
 
-def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFrame:
+def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000,
+                   frontier_share: float = 0.05) -> DataFrame:
     """``(id, core)``: textbook k-core numbers of the simple undirected graph.
 
     Starts from each vertex's number of distinct neighbours and repeatedly
@@ -75,7 +76,8 @@ def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> D
     at least h neighbours valued h or more) until nothing changes.  The h-index
     is taken from per-(vertex, value) counts, with values capped at the vertex's
     own, so a hub costs one row per distinct neighbour value, not one per
-    neighbour.  Each round recomputes only neighbours of vertices that changed.
+    neighbour.  While many vertices change, every vertex is recomputed; once at
+    most ``frontier_share`` of them changed, only their neighbours are.
     Vertices with only self-loops get 0."""
     nb = both_directions(simple_pairs(g.edges)).persist()
     sdeg = nb.groupBy(F.col("x").alias("id")).agg(F.count(F.lit(1)).cast("long").alias("core"))
@@ -83,11 +85,12 @@ def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> D
         "id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
     rounds = Rounds(spark, "exact_coreness", max_rounds)
     core = rounds.cut(core)
-    active = core.select("id")
+    n = core.count()
+    active = None
     while True:
         rounds.tick()
-        own = core.join(active, "id", "left_semi").select(F.col("id").alias("x"), F.col("core").alias("own"))
-        vals = (nb.join(own, "x")
+        rows = nb if active is None else nb.join(active, "x", "left_semi")
+        vals = (rows.join(core.select(F.col("id").alias("x"), F.col("core").alias("own")), "x")
                 .join(core.select(F.col("id").alias("y"), F.col("core").alias("c")), "y")
                 .select("x", F.least("c", "own").alias("c")))
         counts = vals.groupBy("x", "c").agg(F.count(F.lit(1)).alias("k"))
@@ -98,9 +101,11 @@ def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> D
             "id", F.least("core", F.coalesce("h", "core")).cast("long").alias("core"),
             (F.coalesce("h", "core") < F.col("core")).alias("changed")))
         changed = core.where("changed").select(F.col("id").alias("y"))
-        if changed.limit(1).count() == 0:
+        n_changed = changed.count()
+        if n_changed == 0:
             break
-        active = nb.join(changed, "y", "left_semi").select(F.col("x").alias("id")).distinct()
+        active = (None if n_changed > frontier_share * n else
+                  nb.join(changed, "y", "left_semi").select("x").distinct())
         core = core.select("id", "core")
     nb.unpersist()
     return core.select("id", "core")
