@@ -68,7 +68,7 @@ def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFram
 
 
 def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000,
-                   frontier_share: float = 0.05) -> DataFrame:
+                   frontier_share: float = 0.01) -> DataFrame:
     """``(id, core)``: textbook k-core numbers of the simple undirected graph.
 
     Starts from each vertex's number of distinct neighbours and repeatedly
