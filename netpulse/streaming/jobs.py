@@ -99,6 +99,30 @@ def adjacency_frames_stream(spark: SparkSession, folder: str, run: StreamRun,
     return _start(frames, run, "update", batch_writer(f"{run.out_dir}/frames"))
 
 
+def closed_adjacency_frames_stream(spark: SparkSession, folder: str, run: StreamRun,
+                                   origin: int = 1772409600, step: int = HOUR, bins: int = 500,
+                                   lo: int = 1_000_000_000_000_000, hi: int = 1_001_000_000_000_000,
+                                   delay_seconds: int = 2 * DAY) -> dict:
+    """The same frames in append mode: each window is emitted exactly once, when the
+    watermark passes its end, with its final count.  Windows still open when the
+    input ends stay in the state until later input closes them.  Returns the
+    number of batches and of rows dropped as late."""
+    valid = _log_stream(spark, folder, run).where(F.col("dst").isNotNull())
+    ev = valid.select(F.timestamp_seconds(F.col("ts") - F.lit(1)).alias("et"),
+                      grid_bin("src", F.lit(lo), F.lit(hi), bins).alias("x"),
+                      grid_bin("dst", F.lit(lo), F.lit(hi), bins).alias("y"))
+    counts = (ev.withWatermark("et", f"{delay_seconds} seconds")
+              .groupBy(F.window("et", f"{step} seconds", f"{step} seconds", f"{origin % step} seconds"), "x", "y")
+              .agg(F.count(F.lit(1)).alias("n")))
+    frames = counts.select(F.unix_seconds(F.col("window.end")).alias("t"), "x", "y", "n")
+    return _start(frames, run, "append", batch_writer(f"{run.out_dir}/closed"))
+
+
+def closed_adjacency_frames(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The windows emitted so far by :func:`closed_adjacency_frames_stream`."""
+    return read_appended(spark, f"{run.out_dir}/closed", FRAME_SCHEMA)
+
+
 def stream_adjacency_frames(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Per-hour adjacency counts on a 500 by 500 id grid, kept from the activity stream."""
     run = run or StreamRun.fresh(spark, "stream_adjacency_frames")

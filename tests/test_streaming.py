@@ -99,3 +99,18 @@ def test_adjacency_frames_match_batch(spark, split_folder):
     want = spark_pdf(temporal.adjacency_frames(log, 3600, 500, lo=1_000_000_000_000_000,
                                                hi=1_001_000_000_000_000, origin=1772409600))
     assert_frames_match(got, want)
+
+
+def test_closed_frames_are_emitted_once_with_final_counts(spark, split_folder):
+    run = _run(spark, "closed-frames")
+    report = sj.closed_adjacency_frames_stream(spark, split_folder, run, delay_seconds=3600)
+    got = spark_pdf(sj.closed_adjacency_frames(spark, run))
+    log = tables.valid_actions(tables.activity_log(spark, split_folder))
+    want = spark_pdf(temporal.adjacency_frames(log, 3600, 500, lo=1_000_000_000_000_000,
+                                               hi=1_001_000_000_000_000, origin=1772409600))
+    assert len(got) > 0 and not got.duplicated(["t", "x", "y"]).any()
+    final = want.set_index(["t", "x", "y"])["n"]
+    emitted = got.set_index(["t", "x", "y"])["n"]
+    # Rows that arrive after the watermark passed their window are dropped and counted.
+    assert (emitted <= final.loc[emitted.index]).all()
+    assert report["dropped_late_rows"] >= int((final.loc[emitted.index] - emitted).sum())
