@@ -50,7 +50,9 @@ def shortest_augmenting_path(spark: SparkSession, cap: DataFrame, flow: DataFram
     res = _residual(cap, flow).persist()
     rounds = Rounds(spark, "augmenting_path", max_rounds)
     frontier = spark.createDataFrame([(source, [source], UNBOUNDED)], "v long, path array<long>, b long")
-    visited = rounds.cut(frontier.select("v"))
+    # The visited set is the union of the checkpointed layers: nothing is recomputed
+    # and it needs no checkpoint of its own.
+    visited = frontier.select("v")
     found = None
     while True:
         rounds.tick()
@@ -68,7 +70,7 @@ def shortest_augmenting_path(spark: SparkSession, cap: DataFrame, flow: DataFram
             break
         if probe["n"] == 0:
             break
-        visited = rounds.cut(visited.unionByName(best.select("v")))
+        visited = visited.unionByName(best.select("v"))
         frontier = best
     res.unpersist()
     rounds.release()
