@@ -96,3 +96,11 @@ def test_fill_grid_is_dense(spark):
     df = spark.createDataFrame([(1, 2, 5), (3, 4, 1)], "degree long, shell long, n long")
     rows = {(r["degree"], r["shell"]): r["n"] for r in fill_grid(df, "degree", "shell", "n").collect()}
     assert len(rows) == 9 and rows[(1, 2)] == 5 and rows[(3, 4)] == 1 and sum(rows.values()) == 6
+
+
+def test_round_limit_raises(spark):
+    from netpulse.operators.iterate import RoundLimitReached
+    edges = [(i + 1, i) for i in range(40)]
+    g = Graph.from_edges(edges_df(spark, edges))
+    with pytest.raises(RoundLimitReached):
+        connected_components(spark, g, max_rounds=1)
