@@ -178,6 +178,8 @@ FOLLOWER_CLUSTERING_BY_DEGREE_SQL = _simple_graph_sql(FOLLOW_EDGES) + \
     "SELECT degree, avg(coefficient) AS avg_coefficient FROM lc GROUP BY degree"
 ACTIVITY_CLUSTERING_BY_DEGREE_SQL = _simple_graph_sql(ACTIVITY_EDGES) + \
     "SELECT degree, avg(coefficient) AS avg_coefficient FROM lc GROUP BY degree"
+# Orders by the double coefficient; it equals the exact-fraction order whenever no
+# two distinct fractions round to the same double.
 ACTIVITY_TOP_CLUSTERING_SQL = _simple_graph_sql(ACTIVITY_EDGES) + """
 , ranked AS (SELECT id, coefficient, triangles, degree FROM lc)
 SELECT CAST(row_number() OVER (ORDER BY coefficient DESC, id) AS INTEGER) AS rank, id, coefficient

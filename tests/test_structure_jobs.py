@@ -13,6 +13,7 @@ SQL_CASES = [
     (j.follower_clustering_by_degree, j.FOLLOWER_CLUSTERING_BY_DEGREE_SQL),
     (j.activity_clustering_by_degree, j.ACTIVITY_CLUSTERING_BY_DEGREE_SQL),
     (j.activity_graph_summary, j.ACTIVITY_GRAPH_SUMMARY_SQL),
+    (j.activity_top_clustering, j.ACTIVITY_TOP_CLUSTERING_SQL),
 ]
 
 
