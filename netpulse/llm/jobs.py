@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import decontamination, licenses, near_duplicates, packing, secrets, sharding, toxicity
+from netpulse.llm import (decontamination, html_text, licenses, near_duplicates, packing, secrets, sharding, toxicity,
+                          vector_search, warc)
 from netpulse.session import scratch_path
 
 SHARDS = 16
@@ -27,6 +28,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    weights = html_text.learn_weights(html_text.sample_pages(pages))
+    texts = html_text.extract_text(pages.select("page_id", "url", "html"), weights)
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -77,3 +86,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Which license notices every document holds."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(spark, vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from web archives written for it."""
+    files = warc.write_archives(spark, _table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    return (warc.read_archives(files, payloads=False)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
