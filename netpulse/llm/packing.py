@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 POOL_PIECES = 512
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 700_000
 _TEXTS_AT_ONCE = 200
 _MARK = "\x00"
 #: Characters that Python splits at but the tokenizers take for ordinary ones.
@@ -62,6 +63,12 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(self._known.__getitem__, ws)), "<u4") for ws in words]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """Kept by a Python worker from one task to the next, with the words that it knows."""
+    return WordTokenizer(path)
+
+
 class _Packer:
     """The pieces that wait, and the sequence that is being filled."""
 
@@ -144,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         raise ValueError("every limit must be at least 1")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         packer = _Packer(limits, TaskContext.get().partitionId() << 33)
 
         def placed() -> pd.DataFrame:
