@@ -12,8 +12,8 @@ Signatures are cut into bands.  Texts that share a band are candidates: within e
 band's bucket every text is paired with two pseudo-randomly chosen leaders, never with
 all others, so the pairs grow with the rows and not with the square of a bucket.
 Pairs are verified on the whole multisets, and verified links are joined into groups.
-A second search over finer buckets, of two bands each, finds links that the leaders of
-large buckets missed."""
+The first bands find most groups.  A second search, over all bands and over finer
+buckets of two bands each, compares only texts of different groups."""
 
 from __future__ import annotations
 
@@ -32,6 +32,7 @@ from netpulse.session import scratch_path
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
 _POSITIONS = BANDS * ROWS
+_FIRST_BANDS = 8
 _STEPS = (1, 3, 7, 12)
 _GROUP_SHINGLES = 400_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -168,10 +169,11 @@ def _candidates(keys: DataFrame) -> DataFrame:
 
 
 def _across_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are not in one group already."""
-    of = [groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")) for end in ("a", "b")]
-    return (pairs.join(of[0], "a", "left").join(of[1], "b", "left")
-            .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b"))
+    """``(a, b, group_a, group_b)``: the pairs whose ends are not in one group already."""
+    for end in ("a", "b"):
+        of = groups.select(F.col("node").alias(end), F.col("component").alias("of"))
+        pairs = pairs.join(of, end, "left").withColumn(f"group_{end}", F.coalesce("of", end)).drop("of")
+    return pairs.where("group_a <> group_b").select("a", "b", "group_a", "group_b")
 
 
 def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,19 +233,24 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
                    .select(F.col("id").alias("node"), "bands"), "nodes")
     texts = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text")))
-    pairs = stored(_candidates(nodes.select("node", F.explode("bands").alias("key"))), "pairs")
-    links = stored(_similar_pairs(texts, pairs, similarity), "links")
-    groups = stored(_joined(spark, links), "groups")
+    # A few bands find most groups; what they have joined need not be compared again.
+    pairs = stored(_candidates(nodes.select("node", F.explode(F.slice("bands", 1, _FIRST_BANDS)).alias("key"))), "pairs")
+    groups = stored(_joined(spark, stored(_similar_pairs(texts, pairs, similarity), "links")), "groups")
 
-    # Large buckets hold texts that no leader is close to.  Two bands together make
+    # Then all bands, and for texts that met others also two bands together: these make
     # finer buckets, in which the leaders are closer to the rest.
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     two_bands = F.array(*(F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + step) % BANDS)))
                           for step in _STEPS for i in range(BANDS)))
-    finer = _candidates(nodes.join(met, "node").select("node", F.explode(two_bands).alias("key")))
-    finer = stored(_across_groups(finer.join(pairs, ["a", "b"], "left_anti"), groups), "finer_pairs")
-    more = stored(_similar_pairs(texts, finer, similarity), "finer_links")
-    groups = _joined(spark, links.unionByName(more))
+    keys = (nodes.select("node", F.explode("bands").alias("key"))
+            .unionByName(nodes.join(met, "node").select("node", F.explode(two_bands).alias("key"))))
+    more = _across_groups(_candidates(keys).join(pairs, ["a", "b"], "left_anti"), groups)
+    more = stored(_similar_pairs(texts, stored(more, "more_pairs"), similarity), "more_links")
+    between = _joined(spark, _across_groups(more, groups).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    merged = between.select(F.col("node").alias("group"), F.col("component").alias("whole"))
+    groups = (contents.where("node IS NOT NULL").select("node").distinct().join(groups, "node", "left")
+              .withColumn("group", F.coalesce("component", "node")).join(merged, "group", "left")
+              .select("node", F.coalesce("whole", "group").alias("component")))
 
     grouped = (contents.join(groups, "node", "left")
                .select("content", "rows", F.coalesce("component", "node").alias("group_id")))
