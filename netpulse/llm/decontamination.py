@@ -46,9 +46,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                 for start in range(0, len(batch), _TEXTS_AT_ONCE):
                     part = batch.iloc[start:start + _TEXTS_AT_ONCE]
                     text, item, shared = index.find(part["_text"].tolist())
+                    if not len(item):
+                        continue
                     sizes = [len(index.shingles[i]) for i in item]
                     yield pd.DataFrame({id_col: part[id_col].iloc[text].to_numpy(), "item_id": [ids[i] for i in item],
-                                        "containment": shared / sizes if sizes else [], "shared_shingles": shared,
+                                        "containment": shared / sizes, "shared_shingles": shared,
                                         "item_shingles": sizes})
         return rows.mapInPandas(scan, schema)
 

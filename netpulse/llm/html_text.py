@@ -95,7 +95,7 @@ class Weights:
         return max(-0.25, 1.0 + other + sum(self.words.get(f, 0.0) for f in around))
 
     def tag(self, name: str) -> float:
-        return self.tags.get(name, -0.5)
+        return self.tags.get(name.lstrip("/"), -0.5)
 
 
 def learn_weights(pages: Sequence[str]) -> Weights:

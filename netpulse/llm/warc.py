@@ -155,7 +155,8 @@ def read_archives(files: DataFrame, payloads: bool = True, rows_at_once: int = 5
                         if len(rows) == rows_at_once:
                             yield _frame(rows, names)
                             rows = []
-                    yield _frame(rows, names)
+                    if rows:
+                        yield _frame(rows, names)
 
     return files.select("file").repartition("file").mapInPandas(read, RECORDS)
 
