@@ -214,8 +214,6 @@ def null_model_clustering(spark: SparkSession, folder: str, seed: int = 1) -> Da
         n = g.vertices.count()
         m = g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().count()
         observed = cl.average_clustering(cl.local_clustering(g)).first()[0]
-        size = 2 ** max(1, (max(n, 2) - 1).bit_length())
-        m = min(m, size * size // 4)
         model = Graph.from_edges(rmat_edges(spark, n, m, seed))
         avg = cl.average_clustering(cl.local_clustering(model)).first()[0]
         rows.append((name, n, m, avg, observed))

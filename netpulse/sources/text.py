@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ACTIVITY_HEADER = "Source Target Timestamp Kind"
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+\z"
 
 
 class MalformedLine(ValueError):
@@ -39,7 +39,7 @@ def _as_long(field: Column) -> Column:
 
 
 def _drop_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _split_result(parsed: DataFrame, good_cols: list[str], strict: bool) -> tuple[DataFrame, DataFrame]:

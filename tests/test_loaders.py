@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from netpulse.sources import text
 from netpulse.plans import loader_jobs as j
 from netpulse.sources.text import MalformedLine, parse_activity_lines, parse_edge_list, read_text_lines
 from tests.compare import assert_frames_match, duck, spark_pdf
@@ -56,3 +57,10 @@ def test_text_files_round_trip(spark):
              for r in read_text_lines(spark, folder).collect()}
     assert lines == {("a.txt", 1): "1 2", ("a.txt", 2): "# c", ("a.txt", 3): "3 4",
                      ("b.txt", 1): "5 6", ("b.txt", 2): "7 8"}
+
+
+def test_a_line_break_is_not_part_of_a_number(spark):
+    # Damaged lines, made up for this test.
+    edges = spark.createDataFrame([("f", 1, "1 2\r\r"), ("f", 2, "3 4\r")], "file_name string, line_no long, line string")
+    good, bad = text.parse_edge_list(edges)
+    assert [(r.src, r.dst) for r in good.collect()] == [(3, 4)] and bad.count() == 1
