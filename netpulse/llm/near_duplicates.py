@@ -153,18 +153,21 @@ def text_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """``(a, b)``, ``a < b``: from ``(node, key)``, every node with two leaders of each
-    bucket that it shares.
+    """``(a, b)``, ``a < b``: from ``(node, group, key)``, every node with those of the two
+    leaders of each bucket that it shares which are of another group.
 
     The leaders are the nodes whose ids are smallest and largest after an exclusive or
-    with the bucket's key, so that each bucket chooses others."""
+    with the bucket's key, so that each bucket chooses others.  A bucket of one group
+    has nothing to compare."""
     rank = F.col("node").bitwiseXOR(F.col("key"))
-    leaders = (keys.groupBy("key").agg(F.min(rank).alias("low"), F.max(rank).alias("high"))
-               .where("low <> high"))
-    pairs = keys.join(leaders, "key").select(
-        "node", F.explode(F.array(F.col("low").bitwiseXOR(F.col("key")),
-                                  F.col("high").bitwiseXOR(F.col("key")))).alias("leader"))
-    return (pairs.where(F.col("node") != F.col("leader"))
+    leaders = (keys.groupBy("key")
+               .agg(F.min(rank).alias("low"), F.min_by("group", rank).alias("low_group"),
+                    F.max(rank).alias("high"), F.max_by("group", rank).alias("high_group"),
+                    F.min("group").alias("first"), F.max("group").alias("last"))
+               .where("first <> last"))
+    others = F.array_compact(F.array(*(
+        F.when(F.col("group") != F.col(f"{end}_group"), F.col(end).bitwiseXOR(F.col("key"))) for end in ("low", "high"))))
+    return (keys.join(leaders, "key").select("node", F.explode(others).alias("leader"))
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
 
@@ -234,7 +237,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     texts = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text")))
     # A few bands find most groups; what they have joined need not be compared again.
-    pairs = stored(_candidates(nodes.select("node", F.explode(F.slice("bands", 1, _FIRST_BANDS)).alias("key"))), "pairs")
+    first_bands = F.explode(F.slice("bands", 1, _FIRST_BANDS)).alias("key")
+    pairs = stored(_candidates(nodes.select("node", F.col("node").alias("group"), first_bands)), "pairs")
     groups = stored(_joined(spark, stored(_similar_pairs(texts, pairs, similarity), "links")), "groups")
 
     # Then all bands, and for texts that met others also two bands together: these make
@@ -242,9 +246,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     two_bands = F.array(*(F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + step) % BANDS)))
                           for step in _STEPS for i in range(BANDS)))
-    keys = (nodes.select("node", F.explode("bands").alias("key"))
-            .unionByName(nodes.join(met, "node").select("node", F.explode(two_bands).alias("key"))))
-    more = _across_groups(_candidates(keys).join(pairs, ["a", "b"], "left_anti"), groups)
+    placed = (nodes.join(groups, "node", "left")
+              .select("node", F.coalesce("component", "node").alias("group"), "bands"))
+    keys = (placed.select("node", "group", F.explode("bands").alias("key"))
+            .unionByName(placed.join(met, "node").select("node", "group", F.explode(two_bands).alias("key"))))
+    more = _candidates(keys).join(pairs, ["a", "b"], "left_anti")
     more = stored(_similar_pairs(texts, stored(more, "more_pairs"), similarity), "more_links")
     between = _joined(spark, _across_groups(more, groups).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     merged = between.select(F.col("node").alias("group"), F.col("component").alias("whole"))
