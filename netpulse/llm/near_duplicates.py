@@ -193,12 +193,16 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"node": rows["node"], "marks": np.split(marks, np.cumsum(counts)[:-1])})
 
 
-def _similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose multisets of shingles are similar enough, by exact count."""
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _similar_pairs(texts: DataFrame, pairs: DataFrame, ends: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose multisets of shingles are similar enough, by exact count.
+
+    ``ends`` holds the pairs' nodes; read from a written table, its size is known to Spark,
+    which can then leave the texts where they are."""
     spark, folder = texts.sparkSession, scratch_path(texts.sparkSession, "near_duplicates")
-    # Written first, so that Spark knows the size and can leave the texts where they are.
-    pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().write.parquet(f"{folder}/ends")
-    ends = spark.read.parquet(f"{folder}/ends")
     texts.join(ends, "node").mapInPandas(_occurrences, "node long, marks array<long>").write.parquet(f"{folder}/bags")
     bags = spark.read.parquet(f"{folder}/bags")
     shared = F.size(F.array_intersect("marks_a", "marks_b"))
@@ -239,19 +243,19 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     # A few bands find most groups; what they have joined need not be compared again.
     first_bands = F.explode(F.slice("bands", 1, _FIRST_BANDS)).alias("key")
     pairs = stored(_candidates(nodes.select("node", F.col("node").alias("group"), first_bands)), "pairs")
-    groups = stored(_joined(spark, stored(_similar_pairs(texts, pairs, similarity), "links")), "groups")
+    met = stored(_ends(pairs), "met")
+    groups = stored(_joined(spark, stored(_similar_pairs(texts, pairs, met, similarity), "links")), "groups")
 
     # Then all bands, and for texts that met others also two bands together: these make
     # finer buckets, in which the leaders are closer to the rest.
-    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     two_bands = F.array(*(F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + step) % BANDS)))
                           for step in _STEPS for i in range(BANDS)))
     placed = (nodes.join(groups, "node", "left")
               .select("node", F.coalesce("component", "node").alias("group"), "bands"))
     keys = (placed.select("node", "group", F.explode("bands").alias("key"))
             .unionByName(placed.join(met, "node").select("node", "group", F.explode(two_bands).alias("key"))))
-    more = _candidates(keys).join(pairs, ["a", "b"], "left_anti")
-    more = stored(_similar_pairs(texts, stored(more, "more_pairs"), similarity), "more_links")
+    more = stored(_candidates(keys).join(pairs, ["a", "b"], "left_anti"), "more_pairs")
+    more = stored(_similar_pairs(texts, more, stored(_ends(more), "more_met"), similarity), "more_links")
     between = _joined(spark, _across_groups(more, groups).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     merged = between.select(F.col("node").alias("group"), F.col("component").alias("whole"))
     groups = (contents.where("node IS NOT NULL").select("node").distinct().join(groups, "node", "left")
