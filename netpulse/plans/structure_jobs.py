@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from netpulse.graph import Graph
 from netpulse.operators import clustering as cl
-from netpulse.operators.components import component_sizes, connected_components
+from netpulse.operators.components import component_sizes, component_summary, connected_components
 from netpulse.operators.cores import exact_coreness as exact_core_op
 from netpulse.operators.cores import k_shell
 from netpulse.operators.degrees import degrees, distribution, graph_summary
@@ -41,6 +41,16 @@ def follower_shell_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return distribution(follower_k_shells(spark, folder), "shell")
 
 
+def activity_shell_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of activity-graph vertices in each shell."""
+    return distribution(activity_k_shells(spark, folder), "shell")
+
+
+def activity_top_shells(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` innermost activity-graph users: highest shell first, ties by ascending id."""
+    return top_k(activity_k_shells(spark, folder), k, [F.desc("shell"), F.asc("id")])
+
+
 def _degree_shell(spark: SparkSession, folder: str) -> DataFrame:
     g = tables.follower_graph(spark, folder)
     return degrees(g).select("id", "degree").join(k_shell(spark, g), "id")
@@ -74,6 +84,11 @@ def activity_components(spark: SparkSession, folder: str) -> DataFrame:
     return component_sizes(connected_components(spark, tables.activity_graph(spark, folder)))
 
 
+def activity_component_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How fragmented the activity graph is: its component count and the largest one's share."""
+    return component_summary(activity_components(spark, folder))
+
+
 def largest_components(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
     """The ``k`` largest weak components of the activity graph with their vertex share."""
     sizes = activity_components(spark, folder)

@@ -38,6 +38,20 @@ def test_shells_and_components_match_brute_force(spark, odd):
     assert sizes == dict(Counter(brute.components(act).values()))
 
 
+def test_activity_shells_and_summary_match_brute_force(spark, odd):
+    act = _edges(odd, "activity_log")
+    shells = brute.k_shell(act)
+    dist = {r["shell"]: r["p"] for r in j.activity_shell_distribution(spark, odd).collect()}
+    assert dist == pytest.approx({s: n / len(shells) for s, n in Counter(shells.values()).items()})
+    top = [(r["rank"], r["id"], r["shell"]) for r in j.activity_top_shells(spark, odd).collect()]
+    innermost = sorted(shells.items(), key=lambda item: (-item[1], item[0]))[:5]
+    assert top == [(i + 1, v, s) for i, (v, s) in enumerate(innermost)]
+    sizes = Counter(brute.components(act).values())
+    n, largest = sum(sizes.values()), max(sizes.values())
+    row = j.activity_component_summary(spark, odd).first()
+    assert tuple(row) == pytest.approx((n, len(sizes), len(sizes) / n, largest, largest / n))
+
+
 def test_top_clustering_orders_exact_fractions(spark):
     from netpulse.graph import Graph
     from tests.graphs import GOLDEN, edges_df
