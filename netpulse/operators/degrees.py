@@ -59,11 +59,11 @@ def graph_summary(deg: DataFrame) -> DataFrame:
 def distribution(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """``(value, n, p)``: how many input rows hold each value of ``col`` and their share.
 
-    The total is a scalar subquery, computed once; there is no unpartitioned
-    window and no join."""
+    The total is a scalar subquery over the grouped counts, so that Spark can reuse their
+    shuffle; there is no unpartitioned window and no join."""
     name = name or col
     counts = df.groupBy(F.col(col).alias(name)).agg(F.count(F.lit(1)).alias("n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n")).scalar()
     return counts.select(name, "n", (F.col("n") / total).alias("p"))
 
 
