@@ -12,8 +12,13 @@ Signatures are cut into bands.  Texts that share a band are candidates: within e
 band's bucket every text is paired with two pseudo-randomly chosen leaders, never with
 all others, so the pairs grow with the rows and not with the square of a bucket.
 Pairs are verified on the whole multisets, and verified links are joined into groups.
-The first bands find most groups.  A second search, over all bands and over finer
-buckets of two bands each, compares only texts of different groups."""
+
+That finds most groups.  All links that are left between different groups are then found
+exactly, by prefix filtering (Chaudhuri et al., 2006; Xiao et al., 2008): with the shingle
+occurrences of every text in one common order, two similar texts share one of their first
+fifth.  The order puts rare shingles first, so few other texts share one.  Each text is
+first compared with the one that has the fewest rarer shingles before a shared one, such
+as the original of many edited copies, and then with every text of another group."""
 
 from __future__ import annotations
 
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.graph import Graph
@@ -30,10 +35,11 @@ from netpulse.operators.components import connected_components
 from netpulse.session import scratch_path
 
 SIMILARITY = 0.8
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 8, 4
 _POSITIONS = BANDS * ROWS
-_FIRST_BANDS = 8
-_STEPS = (1, 3, 7, 12)
+#: Texts from which common shingles are counted, and the most shingles that are kept.
+#: They only order the shingles: any order gives the same groups.
+_ORDER_TEXTS, _ORDER_SHINGLES = 20_000, 1_000_000
 _GROUP_SHINGLES = 400_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -130,66 +136,131 @@ def _groups(counts: np.ndarray, most: int) -> Iterator[slice]:
         yield slice(start, len(counts))
 
 
-def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for part in _groups(batch["text"].str.len().fillna(0).to_numpy() / 5, _GROUP_SHINGLES):
-            rows = batch.iloc[part]
-            hashes, counts = word_hashes(rows["text"].tolist())
-            filled = counts > 0
-            content, bands = np.full((2, len(rows)), None, object)
-            if filled.any():
-                values, n = shingles(hashes, counts[filled])
-                keys = _bands(_signatures(*_bags(values, n), filled.sum()))
-                content[filled] = _content_keys(hashes, counts[filled])
-                bands[filled] = pd.Series(list(keys)).to_numpy()
-            yield pd.DataFrame({"id": rows["id"], "content": content, "bands": bands})
-
-
-def text_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, content, bands)`` for every row; a text without a word has neither of the
-    last two.  ``content`` is equal for texts of the same words in the same order."""
+def _marks(owner: np.ndarray, items: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Each shingle occurrence as a number of its own: the second one of a shingle
+    differs from the first.  Multisets then compare like sets."""
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return mix(np.repeat(items, times) + nth.astype(np.uint64) * _GOLDEN)
+
+
+def _first_marks(marks: np.ndarray, counts: np.ndarray, common: tuple[np.ndarray, np.ndarray],
+                 similarity: float) -> list[np.ndarray]:
+    """For each text the first of its marks, rare ones first: a text that is similar enough
+    shares at least one of them, and has it among its own first marks."""
+    known, seen = common
+    keys = marks >> np.uint64(16)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, marks), len(known) - 1)
+        keys |= np.where(known[at] == marks, seen[at], np.uint64(0)) << np.uint64(48)
+    first = []
+    for end, n in zip(np.cumsum(counts), counts):
+        own, most = keys[end - n:end], min(n, n - int(np.ceil(similarity * n - 1e-6)) + 1)
+        first.append(np.sort(np.partition(own, most - 1)[:most]).view(np.int64))
+    return first
+
+
+def _common_marks(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """The marks that several texts of a sample have, in order, and how many have each."""
+    def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in _groups(batch["text"].str.len().to_numpy() / 5, _GROUP_SHINGLES):
+                values, n = shingles(*word_hashes(batch["text"].iloc[part].tolist()))
+                yield pd.DataFrame({"mark": _marks(*_bags(values, n)).view(np.int64)})
+
+    texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
+    one_in = -(-docs.count() // _ORDER_TEXTS) or 1
+    rows = (texts.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).mapInPandas(marks, "mark long")
+            .groupBy("mark").count().where("count > 2").orderBy(F.desc("count"), "mark").limit(_ORDER_SHINGLES).toPandas())
+    known = rows["mark"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    return known[order], np.minimum(rows["count"].to_numpy(np.int64), 2 ** 15 - 1).astype(np.uint64)[order]
+
+
+def text_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    similarity: float = SIMILARITY) -> DataFrame:
+    """``(id, content, bands, size, first_marks)`` for every row; a text without a word has
+    only its id.  ``content`` is equal for texts of the same words in the same order, and
+    ``size`` is the number of shingles."""
+    common = _common_marks(docs, text_col)
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in _groups(batch["text"].str.len().fillna(0).to_numpy() / 5, _GROUP_SHINGLES):
+                rows = batch.iloc[part]
+                hashes, counts = word_hashes(rows["text"].tolist())
+                filled = counts > 0
+                content, bands, size, first = np.full((4, len(rows)), None, object)
+                if filled.any():
+                    values, n = shingles(hashes, counts[filled])
+                    bags = _bags(values, n)
+                    content[filled] = _content_keys(hashes, counts[filled])
+                    bands[filled] = pd.Series(list(_bands(_signatures(*bags, filled.sum())))).to_numpy()
+                    size[filled] = n
+                    first[filled] = pd.Series(_first_marks(_marks(*bags), n, common, similarity)).to_numpy()
+                yield pd.DataFrame({"id": rows["id"], "content": content, "bands": bands, "size": size, "first_marks": first})
+
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(_sign, "id long, content binary, bands array<long>"))
+            .mapInPandas(sign, "id long, content binary, bands array<long>, size long, first_marks array<long>"))
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """``(a, b)``, ``a < b``: from ``(node, group, key)``, every node with those of the two
-    leaders of each bucket that it shares which are of another group.
+    """``(a, b)``, ``a < b``: from ``(node, key)``, every node with the two leaders of each
+    bucket that it shares.
 
     The leaders are the nodes whose ids are smallest and largest after an exclusive or
-    with the bucket's key, so that each bucket chooses others.  A bucket of one group
-    has nothing to compare."""
+    with the bucket's key, so that each bucket chooses others."""
     rank = F.col("node").bitwiseXOR(F.col("key"))
-    leaders = (keys.groupBy("key")
-               .agg(F.min(rank).alias("low"), F.min_by("group", rank).alias("low_group"),
-                    F.max(rank).alias("high"), F.max_by("group", rank).alias("high_group"),
-                    F.min("group").alias("first"), F.max("group").alias("last"))
-               .where("first <> last"))
-    others = F.array_compact(F.array(*(
-        F.when(F.col("group") != F.col(f"{end}_group"), F.col(end).bitwiseXOR(F.col("key"))) for end in ("low", "high"))))
-    return (keys.join(leaders, "key").select("node", F.explode(others).alias("leader"))
+    leaders = keys.groupBy("key").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low <> high")
+    both = F.array(*(F.col(end).bitwiseXOR(F.col("key")) for end in ("low", "high")))
+    return (keys.join(leaders, "key").select("node", F.explode(both).alias("leader")).where("node <> leader")
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
 
-def _across_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(a, b, group_a, group_b)``: the pairs whose ends are not in one group already."""
-    for end in ("a", "b"):
-        of = groups.select(F.col("node").alias(end), F.col("component").alias("of"))
-        pairs = pairs.join(of, end, "left").withColumn(f"group_{end}", F.coalesce("of", end)).drop("of")
-    return pairs.where("group_a <> group_b").select("a", "b", "group_a", "group_b")
+def _may_be_similar(similarity: float) -> Column:
+    """Whether two texts can be similar enough if the shared mark is the first they share:
+    they have no more in common than either has from there on."""
+    shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    return (1 + similarity) * shared >= similarity * (F.col("size") + F.col("other_size")) - 1e-6
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _others(postings: DataFrame) -> DataFrame:
+    return postings.select("mark", *(F.col(c).alias(f"other_{c}".removesuffix("_node")) for c in ("node", "group", "size", "place")))
+
+
+def _central_pairs(postings: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: every node with the one that has each of its marks earliest, if that is
+    of another group."""
+    central = (_others(postings).groupBy("mark")
+               .agg(F.min(F.struct("other_place", "other_size", "other", "other_group")).alias("first")).select("mark", "first.*"))
+    return _pairs(postings.join(central, "mark").where((F.col("group") != F.col("other_group")) & _may_be_similar(similarity)))
+
+
+def _remaining_pairs(postings: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: all nodes of different groups that share a mark and may be similar.
+
+    Of such a pair, at least one is outside the mark's largest group.  Only those nodes
+    look for others, so a large group is never compared with itself."""
+    largest = (postings.groupBy("mark", "group").count()
+               .groupBy("mark").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select("mark", "largest"))
+    outside = postings.join(largest, "mark").where("group <> largest")
+    once = (F.col("other_group") == F.col("largest")) | (F.col("node") < F.col("other"))
+    return _pairs(outside.join(_others(postings), "mark")
+                  .where((F.col("group") != F.col("other_group")) & once & _may_be_similar(similarity)))
 
 
 def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each shingle occurrence as a number of its own: the second one of a shingle
-    differs from the first.  Multisets then compare like sets."""
+    """The marks of whole texts."""
     for batch in batches:
         batch = batch.reset_index(drop=True)
         for part in _groups(batch["text"].str.len().to_numpy() / 5, _GROUP_SHINGLES):
             rows = batch.iloc[part]
             values, counts = shingles(*word_hashes(rows["text"].tolist()))
-            owner, items, times = _bags(values, counts)
-            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            marks = mix(np.repeat(items, times) + nth.astype(np.uint64) * _GOLDEN).view(np.int64)
+            marks = _marks(*_bags(values, counts)).view(np.int64)
             yield pd.DataFrame({"node": rows["node"], "marks": np.split(marks, np.cumsum(counts)[:-1])})
 
 
@@ -212,9 +283,13 @@ def _similar_pairs(texts: DataFrame, pairs: DataFrame, ends: DataFrame, similari
             .select("a", "b").distinct())
 
 
-def _joined(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """``(node, component)`` of every linked node."""
-    return connected_components(spark, Graph.from_edges(links, "a", "b")).withColumnRenamed("id", "node")
+def _merged(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, group)`` after the groups of linked nodes have been joined."""
+    for end in ("a", "b"):
+        links = links.join(groups.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}")), end)
+    between = links.where("group_a <> group_b").select("group_a", "group_b").distinct()
+    whole = connected_components(spark, Graph.from_edges(between, "group_a", "group_b")).withColumnRenamed("id", "group")
+    return groups.join(whole, "group", "left").select("node", F.coalesce("component", "group").alias("group"))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -233,37 +308,33 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    signed = stored(text_signatures(docs, id_col, text_col), "signatures")
+    signed = stored(text_signatures(docs, id_col, text_col, similarity), "signatures")
     contents = stored(signed.where("content IS NOT NULL").groupBy("content")
                       .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("rows")), "contents")
     nodes = stored(signed.join(contents.select("content", F.col("node").alias("id")), ["content", "id"])
-                   .select(F.col("id").alias("node"), "bands"), "nodes")
+                   .select(F.col("id").alias("node"), "bands", "size", "first_marks"), "nodes")
     texts = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text")))
-    # A few bands find most groups; what they have joined need not be compared again.
-    first_bands = F.explode(F.slice("bands", 1, _FIRST_BANDS)).alias("key")
-    pairs = stored(_candidates(nodes.select("node", F.col("node").alias("group"), first_bands)), "pairs")
-    met = stored(_ends(pairs), "met")
-    groups = stored(_joined(spark, stored(_similar_pairs(texts, pairs, met, similarity), "links")), "groups")
-
-    # Then all bands, and for texts that met others also two bands together: these make
-    # finer buckets, in which the leaders are closer to the rest.
-    two_bands = F.array(*(F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + step) % BANDS)))
-                          for step in _STEPS for i in range(BANDS)))
-    placed = (nodes.join(groups, "node", "left")
-              .select("node", F.coalesce("component", "node").alias("group"), "bands"))
-    keys = (placed.select("node", "group", F.explode("bands").alias("key"))
-            .unionByName(placed.join(met, "node").select("node", "group", F.explode(two_bands).alias("key"))))
-    more = stored(_candidates(keys).join(pairs, ["a", "b"], "left_anti"), "more_pairs")
-    more = stored(_similar_pairs(texts, more, stored(_ends(more), "more_met"), similarity), "more_links")
-    between = _joined(spark, _across_groups(more, groups).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    merged = between.select(F.col("node").alias("group"), F.col("component").alias("whole"))
-    groups = (contents.where("node IS NOT NULL").select("node").distinct().join(groups, "node", "left")
-              .withColumn("group", F.coalesce("component", "node")).join(merged, "group", "left")
-              .select("node", F.coalesce("whole", "group").alias("component")))
+
+    def linked(groups: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}_pairs")
+        links = stored(_similar_pairs(texts, pairs, stored(_ends(pairs), f"{name}_ends"), similarity), f"{name}_links")
+        return stored(_merged(spark, groups, links), f"{name}_groups")
+
+    def regrouped(groups: DataFrame) -> DataFrame:
+        return postings.drop("group").join(groups, "node")
+
+    groups = nodes.select("node", F.col("node").alias("group")).distinct()
+    groups = linked(groups, _candidates(nodes.select("node", F.explode("bands").alias("key"))), "band")
+    placed = nodes.join(groups, "node").select("node", "group", "size", F.posexplode("first_marks").alias("place", "mark"))
+    # Marks of a single group have nothing to compare, and most marks are of a single text.
+    shared = placed.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    postings = stored(placed.join(shared.select("mark"), "mark"), "postings")
+    groups = linked(groups, _central_pairs(postings, similarity), "central")
+    groups = linked(groups, _remaining_pairs(stored(regrouped(groups), "regrouped"), similarity), "remaining")
 
     grouped = (contents.join(groups, "node", "left")
-               .select("content", "rows", F.coalesce("component", "node").alias("group_id")))
+               .select("content", "rows", F.col("group").alias("group_id")))
     sizes = grouped.groupBy("group_id").agg(F.sum("rows").alias("group_rows"))
     grouped = grouped.join(sizes, "group_id", "left").select("content", "group_id", "group_rows")
     copies = signed.where("content IS NOT NULL").select("id", "content").join(grouped, "content")

@@ -53,6 +53,20 @@ def test_groups_equal_brute_force(spark):
     assert got == expected_groups(rows)
 
 
+def test_an_original_is_linked_to_all_its_edited_copies(spark):
+    """The copies are similar to their original, which has the largest id, but not to each other."""
+    rng = random.Random(3)
+    words = [f"word{i}" for i in range(200)]
+    rows = [(1000, " ".join(words))]
+    for i in range(2500):
+        copy = list(words)
+        for at in range(4):
+            copy[50 * at + rng.randrange(5, 45)] = f"edit{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    groups = near_duplicates.near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.group_id, r.group_rows) for r in groups} == {(0, 2501)}
+
+
 def test_odd_rows_are_kept_apart(spark):
     rows = [(1, None, 7), (2, "", 7), (3, "!!", 7), (4, "same words here", 7), (4, "same words here", 7), (None, "lonely text", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, group_id int")
