@@ -22,18 +22,26 @@ from pyspark.sql import functions as F
 
 #: The most pages that weights are learned from; they are chosen by a hash of their text.
 SAMPLE_PAGES = 2_000
+# A quote starts a value only after "="; the value then ends at the next such quote.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|=)*+"
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|head|iframe|select|textarea|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]{0,4000}\"|'[^']{0,4000}'|[\"'])*+)>"
+    rf"|<(script|style|textarea)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9-]*)({_ATTRIBUTES})>"
     r"|<[!?/][^>]*+>"
     r"|[^<]++|<", re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"(?<![^\s/\"'])([^\s=/]++)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S++))")
+_NAMING = frozenset(("class", "id", "role"))
 _NAME = re.compile(r"[a-z]+")
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = frozenset(("article", "main"))
+# Elements whose text is not shown as text of the page, and those that may stand in a head.
+_HIDDEN = frozenset("title noscript template svg iframe select button".split())
+_HEAD = frozenset("title noscript template base link meta".split())
+# More different names than this around one word are not told apart.
+_MOST_NAMES = 1_000
 # Elements, classes, ids and roles that name a part of a page other than its main text.
 _OTHER = frozenset(
     "nav footer header aside form menu dialog ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment "
@@ -52,32 +60,105 @@ class Part:
     main: bool = False
 
 
+class _Element:
+    """An element of a page, with the words in it and whether its own end tag closed it."""
+
+    __slots__ = ("tag", "attributes", "parent", "words", "closed", "wraps", "hidden", "main", "around")
+
+    def __init__(self, tag: str, attributes: str, parent: _Element | None):
+        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.words, self.closed, self.wraps = 0, False, False
+
+
 def _features(tag: str, attributes: str) -> tuple[str, ...]:
-    named = {n for found in _NAMES.findall(attributes) for n in _NAME.findall("".join(found).lower())} if "=" in attributes else ()
-    return (tag, *(f".{n}" for n in sorted(named)))
+    if "=" not in attributes:
+        return (tag,)
+    values = (" ".join(values) for name, *values in _ATTRIBUTE.findall(attributes) if name.lower() in _NAMING)
+    return (tag, *(f".{n}" for n in sorted({n for value in values for n in _NAME.findall(value.lower())})))
+
+
+def _named_other(e: _Element) -> bool:
+    return any(f.lstrip(".") in _OTHER for f in _features(e.tag, e.attributes))
+
+
+def _mark_wrappers(elements: list[_Element]) -> None:
+    """Mark the elements around the page's main text; their names say nothing of their words.
+
+    The main text is the marked one with the most words.  On a page without a mark, an
+    element is taken to be around it if it holds most words of its parent, and few are
+    left beside it other than in parts with names of their own."""
+    for e in elements:
+        e.wraps = e.tag in ("", "html", "body")
+    marked = max((e for e in elements if e.tag in _MAIN), key=lambda e: e.words, default=None)
+    if marked is not None:
+        while marked is not None:
+            marked.wraps, marked = True, marked.parent
+        return
+    inside: dict[_Element, list[_Element]] = {}
+    for e in elements[1:]:
+        inside.setdefault(e.parent, []).append(e)
+    outer = elements[0]
+    while outer in inside:
+        most = max(inside[outer], key=lambda e: e.words)
+        beside = outer.words - most.words - sum(e.words for e in inside[outer] if e is not most and _named_other(e))
+        if not (2 * most.words > outer.words and most.words >= 9 * beside):
+            break
+        most.wraps, outer = True, most
 
 
 def read_parts(page: str) -> Iterator[Part]:
     """The page in order, without scripts, styles, comments and the head."""
-    open_elements: list[tuple[str, tuple[str, ...]]] = []
+    elements = [_Element("", "", None)]
+    open_elements, open_tags = elements[:], Counter()
+    parts: list[tuple[str, str, _Element]] = []
+
+    def close(at: int) -> None:
+        for e in open_elements[at:]:
+            open_tags[e.tag] -= 1
+        del open_elements[at:]
+
     for found in _PART.finditer(page):
         tag = (found[3] or "").lower()
         if not tag:
             text = found[0]
             if found[1] is None and (text[0] != "<" or len(text) == 1):
-                around = tuple(dict.fromkeys(f for _, fs in open_elements for f in fs))
-                yield Part(text=text, around=around, main=any(t in _MAIN for t, _ in open_elements))
+                if open_elements[-1].tag == "head" and text.strip():
+                    close(len(open_elements) - 1)
+                parts.append(("", text, open_elements[-1]))
+                open_elements[-1].words += len(text.split())
             continue
         if found[2]:
-            at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
-            if at is not None:
-                del open_elements[at:]
-            yield Part(tag=f"/{tag}", main=any(t in _MAIN for t, _ in open_elements))
+            if open_tags[tag]:
+                at = next(i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].tag == tag)
+                open_elements[at].closed = True
+                close(at)
+            parts.append((f"/{tag}", "", open_elements[-1]))
         else:
+            # A head may lack its end tag: it ends where the body begins.
+            if open_tags["head"] and (tag == "body" or open_elements[-1].tag == "head" and tag not in _HEAD):
+                close(next(i for i, e in enumerate(open_elements) if e.tag == "head"))
             # Paragraphs and inline elements are often left open, and say nothing of what they hold.
-            if tag not in _VOID and tag != "p" and tag not in _INLINE and len(open_elements) < 200:
-                open_elements.append((tag, _features(tag, found[4])))
-            yield Part(tag=tag, main=any(t in _MAIN for t, _ in open_elements))
+            if tag not in _VOID and tag != "p" and tag not in _INLINE and not (tag == "svg" and found[4].endswith("/")):
+                elements.append(_Element(tag, found[4], open_elements[-1]))
+                open_elements.append(elements[-1])
+                open_tags[tag] += 1
+            parts.append((tag, "", open_elements[-1]))
+
+    for e in reversed(elements[1:]):
+        e.parent.words += e.words
+    _mark_wrappers(elements)
+    for e in elements:
+        above = e.parent
+        # Without its end tag, a hidden element would hide all that follows.
+        e.hidden = above is not None and above.hidden or e.tag in _HIDDEN and e.closed
+        e.main = above is not None and above.main or e.tag in _MAIN
+        e.around = above.around if above else ()
+        if not e.wraps and len(e.around) < _MOST_NAMES:
+            new = tuple(f for f in _features(e.tag, e.attributes) if f not in e.around)
+            e.around = e.around + new if new else e.around
+    for tag, text, e in parts:
+        if not e.hidden and tag.lstrip("/") not in _HIDDEN and tag.lstrip("/") != "head":
+            yield Part(tag, text, () if tag else e.around, e.main)
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,36 @@ def test_main_text(spark):
     assert texts[1] == want and texts[2] == texts[3] == ""
 
 
+def test_names_of_elements_around_the_whole_page_do_not_count():
+    def wrapped(page):
+        return page.replace("<body>", "<body class='has-sidebar comments-open'><form id='aspnetForm'><div class='no-header'>")
+
+    weights = html_text.learn_weights([PAGE] * 10)
+    want = html_text.main_text(PAGE, weights)
+    for learned in (weights, html_text.learn_weights([wrapped(PAGE)] * 10)):
+        assert html_text.main_text(wrapped(PAGE), learned) == want
+        assert html_text.main_text(wrapped(PAGE.replace("article", "div")), learned) == want
+    beside = PAGE.replace("<article>", "<div class='no-header'>").replace("</article>", "</div>")
+    assert html_text.main_text(beside, weights) == want
+
+
+def test_elements_without_end_tag_hide_nothing_after_them():
+    weights = html_text.learn_weights([PAGE] * 10)
+    want = html_text.main_text(PAGE, weights)
+    assert want and html_text.main_text(PAGE.replace("</head>", ""), weights) == want
+    for lone in ("<svg/>", "<button>", "<select>", "<iframe src='x'>"):
+        assert html_text.main_text(PAGE.replace("<article>", f"<article>{lone}"), weights) == want
+
+
+def test_long_values_and_deep_pages_are_read_whole():
+    weights = html_text.learn_weights([PAGE] * 10)
+    want = html_text.main_text(PAGE, weights)
+    assert html_text.main_text(PAGE.replace("<article>", f"<article data-x='{'<b>no text</b> ' * 1000}'>"), weights) == want
+    thread = "<div class='comments'>" + "<div>" * 300 + "deep" + "</div>" * 300 + "late</div>after"
+    around = {p.text: p.around for p in html_text.read_parts(f"<p>{'word ' * 50}{thread}") if p.text}
+    assert ".comments" in around["late"] and ".comments" not in around["after"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "ä" * 800
     rows = [(1, "http://a/", long), (5, None, long), (3, "http://b/\r\nX: y", long), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (None, "u", long)]
