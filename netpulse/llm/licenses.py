@@ -1,13 +1,27 @@
-"""License notices inside documents, by MinHash bands over overlapping windows."""
+"""License notices inside documents, by exact lookup of their runs of words."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from netpulse.llm.decontamination import find_items
 from netpulse.llm.passages import CONTAINMENT
+from netpulse.llm.words import SHINGLE_WORDS, shingles, word_hashes
+
+_TEXTS_AT_ONCE = 500
+_TABLE = np.uint64((1 << 20) - 1)
+_IDENTIFIERS = (
+    "0BSD AFL-3.0 AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 CC0-1.0 "
+    "CDDL-1.0 CDDL-1.1 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 "
+    "LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-1.1 MPL-2.0 MS-PL MulanPSL-2.0 NCSA OFL-1.1 OSL-3.0 PostgreSQL Python-2.0 Unlicense "
+    "UPL-1.0 WTFPL Zlib").split()
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # Notices by which common licenses are declared, by SPDX identifier.
 NOTICES = {
@@ -33,14 +47,95 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "All rights reserved": "All rights reserved",
+    "Apache-2.0 text": "Apache License Version 2.0, January 2004",
+    "MIT title": "The MIT License (MIT)",
+    "MIT heading": "MIT License Copyright",
+    "MIT licensed": "Licensed under the MIT License",
+    "MIT distributed": "Distributed under the MIT License",
+    "MIT available": "Available under the MIT License",
+    "GPL-2.0 name": "GNU General Public License version 2",
+    "GPL-2.0 text": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0 name": "GNU General Public License version 3",
+    "GPL-3.0 text": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL name": "GNU Lesser General Public License",
+    "LGPL-2.0 name": "GNU Library General Public License",
+    "AGPL name": "GNU Affero General Public License",
+    "MPL-2.0 name": "Mozilla Public License Version 2.0",
+    "EPL-1.0 name": "Eclipse Public License - v 1.0",
+    "EPL-2.0 name": "Eclipse Public License - v 2.0",
+    "BSL-1.0 name": "Boost Software License - Version 1.0",
+    "OFL-1.1 name": "SIL Open Font License, Version 1.1",
+    "CC0-1.0 name": "CC0 1.0 Universal",
+    "CC0-1.0 address": "creativecommons.org/publicdomain/zero/1.0",
+    "CC0-1.0 waiver": "has waived all copyright and related or neighboring rights to",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "Zlib conditions": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions"),
 }
+NOTICES |= {f"{name} identifier": f"SPDX-License-Identifier: {name}" for name in _IDENTIFIERS}
+for _kind, _title in _CREATIVE_COMMONS.items():
+    for _version in _VERSIONS:
+        NOTICES |= {
+            f"CC-{_kind}-{_version} identifier": f"SPDX-License-Identifier: CC-{_kind}-{_version}",
+            f"CC-{_kind}-{_version} short": f"CC {_kind} {_version}",
+            f"CC-{_kind}-{_version} name": f"Creative Commons {_title} {_version}",
+            f"CC-{_kind}-{_version} address": f"creativecommons.org/licenses/{_kind.lower()}/{_version}"}
+
+
+class _NoticeIndex:
+    """The distinct runs of words of all notices: of five words, or of all words of a
+    shorter notice."""
+
+    def __init__(self, notices: list[str], containment: float):
+        self.containment, self.sizes, self.runs = containment, np.zeros(len(notices), np.int64), []
+        lengths = np.minimum(word_hashes(notices)[1], SHINGLE_WORDS)
+        for words in np.unique(lengths[lengths > 0]):
+            members = np.flatnonzero(lengths == words)
+            values, counts = shingles(*word_hashes([notices[m] for m in members]), int(words))
+            pairs = pd.DataFrame({"run": values, "notice": np.repeat(members, counts)}).drop_duplicates().sort_values("run")
+            runs, owners = pairs["run"].to_numpy(np.uint64), pairs["notice"].to_numpy()
+            self.sizes += np.bincount(owners, minlength=len(notices))
+            table = np.zeros(int(_TABLE) + 1, bool)
+            table[runs & _TABLE] = True
+            self.runs.append((int(words), runs, owners, table))
+
+    def find(self, texts: list[str | None]) -> pd.DataFrame:
+        """``(text, notice, shared)``: places in both lists, and the distinct runs shared."""
+        hashes, counts = word_hashes(texts)
+        found = [pd.DataFrame({"text": [], "notice": [], "shared": []}, dtype=np.int64)]
+        for words, runs, owners, table in self.runs:
+            values, n = shingles(hashes, counts, words)
+            at = np.flatnonzero(table[values & _TABLE])
+            low, high = (np.searchsorted(runs, values[at], side) for side in ("left", "right"))
+            times = high - low
+            place = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            text = np.repeat(np.searchsorted(np.cumsum(n), at, "right"), times)
+            hits = pd.DataFrame({"text": text, "place": place}).drop_duplicates()
+            hits["notice"] = owners[hits["place"]]
+            found.append(hits.groupby(["text", "notice"]).size().reset_index(name="shared"))
+        every = pd.concat(found, ignore_index=True).astype(np.int64)
+        return every[every["shared"] >= self.containment * self.sizes[every["notice"]]]
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_col: str = "doc_id",
                   text_col: str = "text", containment: float = CONTAINMENT) -> DataFrame:
     """``(id_col, license, containment, shared_shingles, license_shingles)``: every template
     of which a row's text holds at least ``containment``, anywhere and whatever its case,
-    punctuation and line breaks.  Null and empty texts hold none."""
-    table = docs.sparkSession.createDataFrame(list(templates.items()), "license string, notice string")
-    return (find_items(docs, table, id_col, text_col, "license", "notice", containment)
-            .withColumnsRenamed({"item_id": "license", "item_shingles": "license_shingles"}))
+    punctuation and line breaks.  A template of fewer than five words must be there whole.
+    Null and empty texts hold none."""
+    names, index = np.array(list(templates), object), _NoticeIndex(list(templates.values()), containment)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                part = batch.iloc[start:start + _TEXTS_AT_ONCE]
+                found = index.find(part["_text"].tolist())
+                sizes, shared = index.sizes[found["notice"]], found["shared"].to_numpy()
+                yield pd.DataFrame({id_col: part[id_col].iloc[found["text"]].to_numpy(), "license": names[found["notice"]],
+                                    "containment": shared / sizes, "shared_shingles": shared, "license_shingles": sizes})
+
+    return docs.select(id_col, docs[text_col].alias("_text")).mapInPandas(
+        scan, f"{id_col} {docs.schema[id_col].dataType.simpleString()}, license string, containment double, "
+              "shared_shingles int, license_shingles int")

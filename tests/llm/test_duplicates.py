@@ -98,3 +98,13 @@ def test_items_are_found_wherever_they_stand(spark):
 def test_licenses_ignore_case_and_line_breaks(spark):
     docs = spark.createDataFrame([(1, "x y z\nRELEASED under\nthe MIT license. More"), (2, "the license of MIT"), (3, None)], "doc_id long, text string")
     assert [(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()] == [(1, "MIT")]
+
+
+def test_short_and_further_notices_are_found_inside_texts(spark):
+    notices = {"MIT identifier": "// SPDX-License-Identifier: MIT", "All rights reserved": "(c) Example. All rights reserved.",
+               "CC-BY-SA-4.0 short": "Text under CC BY-SA 4.0", "GPL-2.0 name": "the GNU General Public License, version 2",
+               "LGPL name": "the GNU Lesser General Public License", "AGPL name": "GNU Affero General Public License v3",
+               "CC0-1.0 name": "CC0 1.0 Universal", "Unlicense": licenses.NOTICES["Unlicense"]}
+    rows = [(name, f"some words before\n{notice}\nand some after") for name, notice in notices.items()]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(name, name) for name in notices}
