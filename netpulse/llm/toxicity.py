@@ -110,11 +110,12 @@ def fit(texts: list[str | None], labels: Sequence[int], features: int = FEATURES
     parts = range(0, len(texts), _TEXTS_AT_ONCE)
     x = np.concatenate([blank.held(texts[i:i + _TEXTS_AT_ONCE]) for i in parts])
     naming = [i for i, text in enumerate(texts) if text and _TERM.search(text)]
-    sentences = [s for i in naming for s in re.split(r"(?<=[.!?])\s+", texts[i]) if _TERM.search(s)][:SAMPLE_ROWS]
+    sentences = [s for i in naming for s in re.split(r"(?<=[.!?])\s+", texts[i]) if _TERM.search(s)]
     penalty = np.eye(len(chosen) + 1) * _RIDGE
     penalty[-1, -1] = 1e-6
-    if sentences:
-        change = blank.held(sentences) - blank.held([swap_identity_terms(s) for s in sentences])
+    for start in range(0, len(sentences), _TEXTS_AT_ONCE):
+        part = sentences[start:start + _TEXTS_AT_ONCE]
+        change = blank.held(part) - blank.held([swap_identity_terms(s) for s in part])
         penalty[:-1, :-1] += counterfactual_weight * change.T @ change
     x = np.column_stack([x, np.ones(len(x), np.float32)])
     w = np.append(np.zeros(len(chosen)), bias)
