@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import (decontamination, html_text, licenses, near_duplicates, packing, secrets, sharding, toxicity,
-                          vector_search, warc)
+from netpulse.llm import (decontamination, fingerprints, html_text, licenses, near_duplicates, packing, phrases,
+                          ranked_search, secrets, sharding, toxicity, vector_search, warc)
 from netpulse.session import scratch_path
 
 SHARDS = 16
@@ -99,3 +99,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     files = warc.write_archives(spark, _table(spark, folder, "pages"), scratch_path(spark, "archives"))
     return (warc.read_archives(files, payloads=False)
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_collocations(spark, _table(spark, folder, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and its group of documents with similar ones."""
+    return fingerprints.fingerprint_groups(spark, _table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
