@@ -6,35 +6,44 @@ grows too large bursts into a branch with one table per next word.  When a task
 phrases, whole subtrees leave it as a run in the order of their text.  Runs are written as a
 table, dealt out by ranges of that order, so by common beginnings, and merged there.
 
-A phrase is no more frequent than its parts.  Words are therefore counted first, then pairs of
-frequent words, then longer phrases whose pairs are all frequent.  Tasks know what is frequent
-from a bit table of fixed size.  It may let a rare phrase through, which is then counted in
-vain, but never keeps back a frequent one."""
+A phrase is no more frequent than its parts.  Words are therefore counted first, then hashes of
+pairs of frequent words, and the trie of phrases takes only those whose pairs are all frequent.
+Tasks know what is frequent from a bit table of fixed size.  It may let a rare phrase through,
+which is then counted in vain, but never keeps back a frequent one."""
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions.columns import idiv
 from netpulse.llm.byte_words import pieces
+from netpulse.llm.words import mix
 from netpulse.session import scratch_path
 
 LONGEST = 4
 LEAST_COUNT = 30
 #: Phrases that a task holds before it writes a run, and entries of a table before it bursts.
-HELD_PHRASES, TABLE_ENTRIES = 1_000_000, 4_096
+HELD_PHRASES, TABLE_ENTRIES = 600_000, 4_096
+#: Pairs of words that a task adds up before it passes them on.
+HELD_PAIRS = 2_000_000
 FREQUENT_BITS = 1 << 27
 _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
-_MOST_WORDS = 1_000_000
+_REST_MASK = (1 << 3 * _ID_BITS) - 1
+_MOST_WORDS = 500_000
+_TEXT_BYTES = 1_000_000
 _BREAK = b"\xff"  # never part of UTF-8
 _BYTES = bytes(0xFF if c in b".,;:!?\n\v\f\r" else c for c in range(256)).lower()
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
 class _Branch(dict):
@@ -69,7 +78,7 @@ class PhraseTrie:
                 below = branch[word] = {}
             if type(below) is _Branch:
                 own = rest[begin:end]
-                self._add(below, own >> 2 * _ID_BITS, own << _ID_BITS & (1 << 3 * _ID_BITS) - 1, counts[begin:end])
+                self._add(below, own >> 2 * _ID_BITS, own << _ID_BITS & _REST_MASK, counts[begin:end])
                 continue
             before = len(below)
             for key, n in zip(rest_list[begin:end], count_list[begin:end]):
@@ -82,79 +91,192 @@ class PhraseTrie:
     def _burst(table: dict[int, int]) -> _Branch:
         branch = _Branch()
         for key, n in table.items():
-            branch.setdefault(key >> 2 * _ID_BITS, {})[key << _ID_BITS & (1 << 3 * _ID_BITS) - 1] = n
+            branch.setdefault(key >> 2 * _ID_BITS, {})[key << _ID_BITS & _REST_MASK] = n
         return branch
 
-    def _phrases(self, below: dict, words: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], int]]:
-        for key, value in below.items():
-            if type(below) is _Branch:
-                yield from self._phrases(value, (*words, key) if key else words)
-            else:
-                yield (*words, *(w for w in (key >> 2 * _ID_BITS, key >> _ID_BITS & _ID_MASK, key & _ID_MASK) if w)), value
-
-    def take(self, leave: int) -> Iterator[tuple[tuple[int, ...], int]]:
-        """Remove whole subtrees, the largest first, until at most ``leave`` phrases are held."""
+    def _tables(self, below: dict, above: int, depth: int) -> Iterator[tuple[int, int, dict[int, int]]]:
+        """Every table with the slots of the words that lead to it, and their number."""
+        if type(below) is not _Branch:
+            yield above, depth, below
+            return
+        for word, under in below.items():
+            yield from self._tables(under, above | word << (2 - depth) * _ID_BITS, depth + 1)
+
+    def take(self, leave: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Remove whole subtrees, the largest first, until at most ``leave`` phrases are held;
+        returns first words, rests and counts."""
         def weight(below: dict) -> int:
             return sum(map(weight, below.values())) if type(below) is _Branch else len(below)
 
         weights = {word: weight(below) for word, below in self.root.items()}
+        firsts, aboves, depths, tables = [], [], [], []
         for word in sorted(weights, key=weights.get, reverse=True):
             if self.size <= leave:
                 break
             self.size -= weights[word]
-            yield from self._phrases(self.root.pop(word), (word,))
+            for above, depth, table in self._tables(self.root.pop(word), 0, 0):
+                firsts.append(word)
+                aboves.append(above)
+                depths.append(depth)
+                tables.append(table)
+        sizes = [len(t) for t in tables]
+        first, above, depth = (np.repeat(np.array(x, np.int64), sizes) for x in (firsts, aboves, depths))
+        keys = np.fromiter(chain.from_iterable(tables), np.int64, sum(sizes))
+        counts = np.fromiter(chain.from_iterable(t.values() for t in tables), np.int64, sum(sizes))
+        return first, above | keys >> depth * _ID_BITS, counts
+
+
+def _is_set(bits: np.ndarray, keys: np.ndarray | int) -> np.ndarray:
+    at = keys & (FREQUENT_BITS - 1)
+    return bits[at >> 3] >> (at & 7) & 1
 
 
-def _bit(key: bytes) -> int:
-    """A key's place in the bit table; :func:`_frequent` computes the same in Spark."""
-    return xxhash.xxh64_intdigest(key, 42) & (FREQUENT_BITS - 1)
+class _Words:
+    """The words that a task has met, numbered from 1, with their texts and hashes."""
+
+    def __init__(self) -> None:
+        self.langs, self.texts, self.hashes = [""], [b""], array("Q", [0])
 
 
 class _Numbers(dict):
     """Numbers the words of one language as they come; a word that is not frequent gets 0."""
 
-    def __init__(self, lang: str, words: list[tuple[str, bytes]], frequent: np.ndarray | None):
+    def __init__(self, lang: str, words: _Words, frequent: np.ndarray | None):
         super().__init__({_BREAK: 0})
-        self.lang, self.words, self.frequent = lang, words, frequent
+        self.lang, self.start, self.words, self.frequent = lang, lang.encode() + b"\0", words, frequent
 
     def __missing__(self, word: bytes) -> int:
-        if self.frequent is not None and not _is_set(self.frequent, _bit(self.lang.encode() + b"\0" + word)):
+        key = xxhash.xxh64_intdigest(self.start + word, 42)
+        if self.frequent is not None and not _is_set(self.frequent, key):
             self[word] = 0
             return 0
-        self.words.append((self.lang, word))
-        self[word] = len(self.words) - 1
+        self[word] = len(self.words.texts)
+        self.words.langs.append(self.lang)
+        self.words.texts.append(word)
+        self.words.hashes.append(key)
         return self[word]
 
 
-def _is_set(bits: np.ndarray, at: np.ndarray | int) -> np.ndarray:
-    return bits[at >> 3] >> (at & 7) & 1
+class _Reader:
+    """Reads the texts of one task as word numbers; subclasses say what is counted."""
 
+    def __init__(self, frequent_words: np.ndarray | None = None):
+        self.frequent_words = frequent_words
+        self.clear()
 
-class _Counter:
-    """Counts the phrases of ``sizes`` words in the texts of one task."""
+    def clear(self) -> None:
+        self.words, self.numbers = _Words(), {}
 
-    def __init__(self, sizes: tuple[int, ...], words: np.ndarray | None, pairs: np.ndarray | None):
-        self.sizes, self.frequent, self.pairs = sizes, words, pairs
-        self._clear()
+    def pair_keys(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether a pair of words starts at each place, and the hashes of those pairs."""
+        whole = (ids[:-1] > 0) & (ids[1:] > 0)
+        hashes = np.array(self.words.hashes, np.uint64)
+        return whole, mix(hashes[ids[:-1][whole]] * _FACTOR + hashes[ids[1:][whole]])
+
+    def count(self, ids: np.ndarray, fresh: int) -> None:
+        """Count what ends at place ``fresh`` or later."""
+        raise NotImplementedError
+
+    def results(self, all_of_it: bool) -> Iterator[pa.RecordBatch]:
+        """What has to leave the task now."""
+        raise NotImplementedError
+
+    def _groups(self, batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        """The texts of each language, joined to about ``_TEXT_BYTES``."""
+        for lang in batch["lang"].unique().to_pylist():
+            own, held = [], 0
+            for text in batch.filter(pc.equal(batch["lang"], lang))["text"]:
+                own.append(text.as_py())
+                held += len(own[-1])
+                if held > _TEXT_BYTES:
+                    yield lang, _BREAK.join(own)
+                    own, held = [], 0
+            yield lang, _BREAK.join(own)
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in self._groups(batch):
+                last = np.empty(0, np.int64)
+                for piece in pieces(text.translate(_BYTES).replace(_BREAK, b" \xff ")):
+                    numbers = self.numbers.setdefault(lang, _Numbers(lang, self.words, self.frequent_words))
+                    words = piece.split()
+                    ids = np.concatenate([last, np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))])
+                    self.count(ids, len(last))
+                    last = ids[1 - LONGEST:]
+                    yield from self.results(False)
+                    if sum(map(len, self.numbers.values())) > _MOST_WORDS:
+                        yield from self.results(True)
+                        # Numbers start anew, so the words before the cut are numbered again.
+                        before = [self.words.texts[i] if i else _BREAK for i in last.tolist()]
+                        self.clear()
+                        numbers = self.numbers[lang] = _Numbers(lang, self.words, self.frequent_words)
+                        last = np.array([numbers[w] for w in before], np.int64)
+        yield from self.results(True)
 
-    def _clear(self) -> None:
-        self.trie, self.known, self.numbers = PhraseTrie(), [("", b"")], {}
 
-    def _frequent_pairs(self, lang: str, ids: np.ndarray) -> np.ndarray:
-        """Whether the pair that starts at each word is frequent."""
-        whole = (ids[:-1] > 0) & (ids[1:] > 0)
-        if self.pairs is None:
-            return whole
-        pairs, which = np.unique(ids[:-1][whole] << _ID_BITS | ids[1:][whole], return_inverse=True)
-        start, known = lang.encode() + b"\0", self.known
-        bits = np.fromiter((_bit(b"%b%b %b" % (start, known[p >> _ID_BITS][1], known[p & _ID_MASK][1])) for p in pairs.tolist()), np.int64, len(pairs))
-        whole[whole] = _is_set(self.pairs, bits)[which] > 0
-        return whole
-
-    def _count(self, lang: str, ids: np.ndarray, fresh: int) -> None:
-        """Count the phrases that end at word ``fresh`` or later."""
+class _PairHashes(_Reader):
+    """``(key, n)``: hashes of pairs of words."""
+
+    def clear(self) -> None:
+        super().clear()
+        self.held: list[np.ndarray] = []
+
+    def count(self, ids: np.ndarray, fresh: int) -> None:
+        self.held.append(self.pair_keys(ids[max(fresh - 1, 0):])[1])
+
+    def results(self, all_of_it: bool) -> Iterator[pa.RecordBatch]:
+        if self.held and (all_of_it or sum(map(len, self.held)) > HELD_PAIRS):
+            keys, counts = np.unique(np.concatenate(self.held), return_counts=True)
+            self.held = []
+            yield pa.record_batch({"key": keys.view(np.int64), "n": counts.astype(np.int64)})
+
+
+def _run(words: _Words, slots: list[np.ndarray], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``(lang, phrase, n)`` in order, from the word numbers of each phrase; 0 is no word."""
+    texts = pa.array(words.texts, pa.binary())
+    parts = [texts.take(pa.array(slot, mask=slot == 0)) for slot in slots]
+    phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" "), null_handling="skip").cast(pa.string())
+    run = pa.table({"lang": pa.array(words.langs).take(pa.array(slots[0])), "phrase": phrases, "n": counts})
+    yield from run.sort_by([("lang", "ascending"), ("phrase", "ascending")]).to_batches(max_chunksize=100_000)
+
+
+class _SingleWords(_Reader):
+    """``(lang, phrase, n)`` for phrases of one word, in sorted runs."""
+
+    def clear(self) -> None:
+        super().clear()
+        self.counts = np.zeros(1, np.int64)
+
+    def count(self, ids: np.ndarray, fresh: int) -> None:
+        counts = np.bincount(ids[fresh:], minlength=len(self.words.texts))
+        counts[:len(self.counts)] += self.counts
+        self.counts = counts
+
+    def results(self, all_of_it: bool) -> Iterator[pa.RecordBatch]:
+        if all_of_it:
+            found = np.flatnonzero(self.counts[1:]) + 1
+            yield from _run(self.words, [found], self.counts[found])
+
+
+class _Phrases(_Reader):
+    """``(lang, phrase, n)`` for phrases of ``sizes`` words, in sorted runs."""
+
+    def __init__(self, sizes: tuple[int, ...], frequent_words: np.ndarray | None = None, frequent_pairs: np.ndarray | None = None):
+        self.sizes, self.frequent_pairs = sizes, frequent_pairs
+        super().__init__(frequent_words)
+
+    def clear(self) -> None:
+        super().clear()
+        self.trie = PhraseTrie()
+
+    def count(self, ids: np.ndarray, fresh: int) -> None:
         slots = np.concatenate([ids, np.zeros(LONGEST, np.int64)])
-        joined = np.append(self._frequent_pairs(lang, ids), np.zeros(LONGEST, bool)) if max(self.sizes) > 1 else None
+        joined = np.zeros(len(ids) + LONGEST, bool)
+        if len(ids):
+            whole, keys = self.pair_keys(ids)
+            if self.frequent_pairs is not None:
+                whole[whole] = _is_set(self.frequent_pairs, keys.view(np.int64)) > 0
+            joined[:len(whole)] = whole
         for size in self.sizes:
             start = np.arange(max(fresh - size + 1, 0), len(ids) - size + 1)
             good = slots[start] > 0
@@ -166,40 +288,18 @@ class _Counter:
                 rest = rest << _ID_BITS | (slots[start + k] if k < size else 0)
             self.trie.add(slots[start], rest)
 
-    def _run(self, leave: int) -> pd.DataFrame:
-        rows = []
-        for ids, n in self.trie.take(leave):
-            rows.append((self.known[ids[0]][0], b" ".join([self.known[i][1] for i in ids]), n))
-        rows.sort()
-        return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
-
-    def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                last = np.empty(0, np.int64)
-                for piece in pieces(_BREAK.join(texts).translate(_BYTES).replace(_BREAK, b" \xff ")):
-                    numbers = self.numbers.setdefault(lang, _Numbers(lang, self.known, self.frequent))
-                    words = piece.split()
-                    ids = np.concatenate([last, np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))])
-                    self._count(lang, ids, len(last))
-                    last = ids[1 - LONGEST:]
-                    if self.trie.size > HELD_PHRASES:
-                        yield self._run(HELD_PHRASES // 2)
-                    if max(len(self.known), sum(map(len, self.numbers.values()))) > _MOST_WORDS:
-                        yield self._run(0)
-                        # Numbers start anew, so the words before the cut are numbered again.
-                        before = [self.known[i][1] if i else _BREAK for i in last.tolist()]
-                        self._clear()
-                        numbers = self.numbers[lang] = _Numbers(lang, self.known, self.frequent)
-                        last = np.array([numbers[w] for w in before], np.int64)
-        yield self._run(0)
+    def results(self, all_of_it: bool) -> Iterator[pa.RecordBatch]:
+        if self.trie.size <= (0 if all_of_it else HELD_PHRASES):
+            return
+        first, rest, counts = self.trie.take(0 if all_of_it else HELD_PHRASES // 2)
+        yield from _run(self.words, [first, rest >> 2 * _ID_BITS, rest >> _ID_BITS & _ID_MASK, rest & _ID_MASK], counts)
 
 
-def _frequent(counts: DataFrame) -> np.ndarray:
-    """A table of ``FREQUENT_BITS`` bits, 16 MB whatever the number of phrases, in which the bit
-    of every phrase of ``counts`` is set."""
-    place = F.xxhash64(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "phrase")).bitwiseAND(F.lit(FREQUENT_BITS - 1)) + 1
-    parts = (counts.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+def _frequent(keys: DataFrame) -> np.ndarray:
+    """A table of ``FREQUENT_BITS`` bits, 16 MB whatever the number of rows, in which the bit of
+    every ``key`` is set."""
+    place = F.col("key").bitwiseAND(F.lit(FREQUENT_BITS - 1)) + 1
+    parts = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toPandas())
     table = np.zeros((FREQUENT_BITS >> 15, 4_096), np.uint8)
     for part, bits in zip(parts["part"], parts["bits"]):
@@ -210,22 +310,23 @@ def _frequent(counts: DataFrame) -> np.ndarray:
 def phrase_counts(spark: SparkSession, docs: DataFrame, least: int = LEAST_COUNT, lang_col: str = "lang",
                   text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, words, n)`` for all phrases of one to four words with at least ``least``
-    occurrences, and ``(lang, n)`` with the number of all words.  Phrases are in UTF-8."""
+    occurrences, and ``(lang, n)`` with the number of all words."""
     folder = scratch_path(spark, "phrases")
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
 
-    def merged(name: str, counter: _Counter) -> DataFrame:
-        rows.mapInPandas(counter, "lang string, phrase binary, n long").write.parquet(f"{folder}/{name}_runs")
+    def merged(name: str, reader: _Reader) -> DataFrame:
+        rows.mapInArrow(reader, "lang string, phrase string, n long").write.parquet(f"{folder}/{name}_runs")
         (spark.read.parquet(f"{folder}/{name}_runs").repartitionByRange("lang", "phrase")
          .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/{name}"))
         return spark.read.parquet(f"{folder}/{name}")
 
-    words = merged("words", _Counter((1,), None, None))
-    frequent_words = _frequent(words.where(F.col("n") >= least))
-    pairs = merged("pairs", _Counter((2,), frequent_words, None)).where(F.col("n") >= least)
-    longer = merged("longer", _Counter((3, 4), frequent_words, _frequent(pairs))).where(F.col("n") >= least)
-    counts = words.where(F.col("n") >= least).unionByName(pairs).unionByName(longer)
-    return (counts.select("lang", F.col("phrase").cast("string").alias("phrase"), F.split(F.col("phrase").cast("string"), " ").alias("words"), "n"),
+    enough = F.col("n") >= least
+    words = merged("words", _SingleWords())
+    # The same hash as in _Numbers.
+    frequent_words = _frequent(words.where(enough).select(F.xxhash64(F.concat("lang", F.lit("\0"), "phrase")).alias("key")))
+    pairs = rows.mapInArrow(_PairHashes(frequent_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    phrases = merged("phrases", _Phrases((2, 3, 4), frequent_words, _frequent(pairs.where(enough))))
+    return (words.unionByName(phrases).where(enough).select("lang", "phrase", F.split("phrase", " ").alias("words"), "n"),
             words.groupBy("lang").agg(F.sum("n").alias("n")))
 
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -53,30 +54,31 @@ def plain_collocations(rows, best, least):
     return sorted(result)
 
 
-@pytest.mark.parametrize("held", [None, 50])
-def test_collocations_equal_a_plain_count(spark, docs, monkeypatch, held):
+def test_collocations_equal_a_plain_count(spark, docs):
     want = plain_collocations([(r.lang, r.text) for r in docs.collect()], 40, 5)
-    if held:
-        # Small limits, so that tables burst, runs are written early and texts are cut.
-        counter = phrases._Counter((2, 3, 4), None, None)
-        for name, value in (("HELD_PHRASES", held), ("TABLE_ENTRIES", 3), ("_MOST_WORDS", 20)):
-            monkeypatch.setattr(phrases, name, value)
-        monkeypatch.setattr(phrases, "pieces", lambda data: re.findall(rb"\s*\S+(?:\s+\S+){0,5}", data))
-        counted, plain = Counter(), Counter()
-        batch = docs.selectExpr("coalesce(lang, 'und') lang", "cast(text as binary) text").where("text is not null").toPandas()
-        batch["text"] = batch["text"].map(bytes)
-        for run in counter(iter([batch])):
-            assert run[["lang", "phrase"]].apply(tuple, axis=1).is_monotonic_increasing
-            for row in run.itertuples():
-                counted[row.lang, row.phrase] += row.n
-        for lang, text in zip(batch["lang"], batch["text"]):
-            for piece in re.split(r"[.,;:!?\x0A-\x0D]", text.decode().translate(LOWER)):
-                words = re.findall(r"[^\x20\x09]+", piece)
-                plain.update((lang, " ".join(words[i:i + k]).encode()) for k in (2, 3, 4) for i in range(len(words) - k + 1))
-        assert counted == plain
-    else:
-        got = phrases.find_collocations(spark, docs, best=40, least=5).collect()
-        assert sorted(map(tuple, got)) == want and len(want) > 60
+    got = phrases.find_collocations(spark, docs, best=40, least=5).collect()
+    assert sorted(map(tuple, got)) == want and len(want) > 60
+
+
+@pytest.mark.parametrize("most_words", [20, 500_000])
+def test_early_runs_hold_all_phrases(docs, monkeypatch, most_words):
+    """With small limits tables burst, runs are written early and texts are cut."""
+    for name, value in (("HELD_PHRASES", 50), ("TABLE_ENTRIES", 3), ("_MOST_WORDS", most_words), ("_TEXT_BYTES", 500)):
+        monkeypatch.setattr(phrases, name, value)
+    monkeypatch.setattr(phrases, "pieces", lambda data: re.findall(rb"\s*\S+(?:\s+\S+){0,5}", data))
+    rows = [(r.lang or "und", r.text) for r in docs.collect() if r.text is not None]
+    batch = pa.record_batch({"lang": [r[0] for r in rows], "text": [r[1].encode() for r in rows]})
+    counted, plain = Counter(), Counter()
+    for run in phrases._Phrases((2, 3, 4))(iter([batch])):
+        own = list(zip(*(run[c].to_pylist() for c in ("lang", "phrase", "n"))))
+        assert own == sorted(own, key=lambda r: (r[0], r[1].encode()))
+        for lang, phrase, n in own:
+            counted[lang, phrase] += n
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text.translate(LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            plain.update((lang, " ".join(words[i:i + k])) for k in (2, 3, 4) for i in range(len(words) - k + 1))
+    assert counted == plain
 
 
 def plain_fingerprint(text):
