@@ -143,22 +143,38 @@ def _words_between(crowded: DataFrame) -> DataFrame:
 
 def fingerprint_links(spark: SparkSession, fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``(a, b)``: pairs of the distinct values in ``fingerprints`` that differ in at most four
-    bits.  Of values in a bucket of over ``crowded``, some pairs are left out that others join."""
+    bits, enough of them to join all values that links join.
+
+    Each value is first linked with the smallest one of its buckets.  Only values that this
+    leaves in different groups are then compared with each other, so a large group of similar
+    values does not give all its pairs."""
     @F.pandas_udf("array<long>")
     def keys(values: pd.Series) -> pd.Series:
         return pd.Series(golay_keys(values.to_numpy(np.int64).view(np.uint64)))
 
-    folder = scratch_path(spark, "fingerprint_keys")
-    fingerprints.select("fingerprint", F.explode(keys("fingerprint")).alias("key")).write.parquet(folder)
-    keyed = spark.read.parquet(folder)
-    full = keyed.groupBy("key").count().where(F.col("count") > crowded).select("key")
-    dense = keyed.join(full, "key", "left_semi").select("fingerprint").distinct()
-    sparse = keyed.join(full, "key", "left_anti")
-    a, b = (sparse.select("key", F.col("fingerprint").alias(end)) for end in "ab")
+    folder = scratch_path(spark, "fingerprint_links")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     difference = F.col("a").bitwiseXOR(F.col("b"))
-    pairs = a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.bit_count(difference) <= DIFFERING_BITS)
-                   & _first_equal_block(difference, a["key"])).select("a", "b").distinct()
-    return pairs.unionByName(_words_between(dense))
+    similar = F.bit_count(difference) <= DIFFERING_BITS
+    keyed = stored(fingerprints.select(F.col("fingerprint").alias("a"), F.explode(keys("fingerprint")).alias("key")), "keys")
+    buckets = keyed.groupBy("key").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    nearest = stored(keyed.join(buckets.select("key", "b"), "key").where((F.col("a") != F.col("b")) & similar)
+                     .select("a", "b").distinct(), "nearest")
+    groups = connected_components(spark, Graph.from_edges(nearest, "a", "b"))
+    grouped = (fingerprints.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+               .select("fingerprint", F.coalesce("component", "fingerprint").alias("group")))
+    placed = stored(grouped.select("fingerprint", "group", F.explode(keys("fingerprint")).alias("key")), "grouped_keys")
+    full = buckets.where(F.col("size") > crowded).select("key")
+    a, b = (placed.join(full, "key", "left_anti").select("key", F.col("fingerprint").alias(end), F.col("group").alias(f"group_{end}"))
+            for end in "ab")
+    others = a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & similar
+                    & _first_equal_block(difference, a["key"])).select("a", "b")
+    dense = placed.join(full, "key", "left_semi").select("fingerprint").distinct()
+    return nearest.unionByName(others).unionByName(_words_between(dense)).distinct()
 
 
 def fingerprint_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
