@@ -6,10 +6,10 @@ grows too large bursts into a branch with one table per next word.  When a task
 phrases, whole subtrees leave it as a run in the order of their text.  Runs are written as a
 table, dealt out by ranges of that order, so by common beginnings, and merged there.
 
-A phrase is no more frequent than its parts.  Words are therefore counted first, then hashes of
-pairs of frequent words, and the trie of phrases takes only those whose pairs are all frequent.
-Tasks know what is frequent from a bit table of fixed size.  It may let a rare phrase through,
-which is then counted in vain, but never keeps back a frequent one."""
+A phrase is no more frequent than its words.  Words are therefore counted first, then hashes of
+phrases of frequent words, and the trie takes only phrases whose hash is frequent.  Tasks know
+what is frequent from a bit table of fixed size.  It may let a rare phrase through, which is
+then counted in vain, but never keeps back a frequent one."""
 
 from __future__ import annotations
 
@@ -33,8 +33,8 @@ LONGEST = 4
 LEAST_COUNT = 30
 #: Phrases that a task holds before it writes a run, and entries of a table before it bursts.
 HELD_PHRASES, TABLE_ENTRIES = 600_000, 4_096
-#: Pairs of words that a task adds up before it passes them on.
-HELD_PAIRS = 2_000_000
+#: Hashes of phrases that a task adds up before it passes them on.
+HELD_HASHES = 3_000_000
 FREQUENT_BITS = 1 << 27
 _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
@@ -167,11 +167,16 @@ class _Reader:
     def clear(self) -> None:
         self.words, self.numbers = _Words(), {}
 
-    def pair_keys(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether a pair of words starts at each place, and the hashes of those pairs."""
-        whole = (ids[:-1] > 0) & (ids[1:] > 0)
+    def phrases(self, ids: np.ndarray, size: int, fresh: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where phrases of ``size`` words start that end at ``fresh`` or later, and their hashes."""
+        start = np.arange(max(fresh - size + 1, 0), len(ids) - size + 1)
+        for k in range(size):
+            start = start[ids[start + k] > 0]
         hashes = np.array(self.words.hashes, np.uint64)
-        return whole, mix(hashes[ids[:-1][whole]] * _FACTOR + hashes[ids[1:][whole]])
+        keys = np.full(len(start), size, np.uint64)
+        for k in range(size):
+            keys = keys * _FACTOR + hashes[ids[start + k]]
+        return start, mix(keys)
 
     def count(self, ids: np.ndarray, fresh: int) -> None:
         """Count what ends at place ``fresh`` or later."""
@@ -214,18 +219,18 @@ class _Reader:
         yield from self.results(True)
 
 
-class _PairHashes(_Reader):
-    """``(key, n)``: hashes of pairs of words."""
+class _PhraseHashes(_Reader):
+    """``(key, n)``: hashes of phrases of two words and more."""
 
     def clear(self) -> None:
         super().clear()
         self.held: list[np.ndarray] = []
 
     def count(self, ids: np.ndarray, fresh: int) -> None:
-        self.held.append(self.pair_keys(ids[max(fresh - 1, 0):])[1])
+        self.held += [self.phrases(ids, size, fresh)[1] for size in range(2, LONGEST + 1)]
 
     def results(self, all_of_it: bool) -> Iterator[pa.RecordBatch]:
-        if self.held and (all_of_it or sum(map(len, self.held)) > HELD_PAIRS):
+        if self.held and (all_of_it or sum(map(len, self.held)) > HELD_HASHES):
             keys, counts = np.unique(np.concatenate(self.held), return_counts=True)
             self.held = []
             yield pa.record_batch({"key": keys.view(np.int64), "n": counts.astype(np.int64)})
@@ -259,10 +264,10 @@ class _SingleWords(_Reader):
 
 
 class _Phrases(_Reader):
-    """``(lang, phrase, n)`` for phrases of ``sizes`` words, in sorted runs."""
+    """``(lang, phrase, n)`` for phrases of two words and more, in sorted runs."""
 
-    def __init__(self, sizes: tuple[int, ...], frequent_words: np.ndarray | None = None, frequent_pairs: np.ndarray | None = None):
-        self.sizes, self.frequent_pairs = sizes, frequent_pairs
+    def __init__(self, frequent_words: np.ndarray | None = None, frequent_phrases: np.ndarray | None = None):
+        self.frequent_phrases = frequent_phrases
         super().__init__(frequent_words)
 
     def clear(self) -> None:
@@ -270,23 +275,14 @@ class _Phrases(_Reader):
         self.trie = PhraseTrie()
 
     def count(self, ids: np.ndarray, fresh: int) -> None:
-        slots = np.concatenate([ids, np.zeros(LONGEST, np.int64)])
-        joined = np.zeros(len(ids) + LONGEST, bool)
-        if len(ids):
-            whole, keys = self.pair_keys(ids)
-            if self.frequent_pairs is not None:
-                whole[whole] = _is_set(self.frequent_pairs, keys.view(np.int64)) > 0
-            joined[:len(whole)] = whole
-        for size in self.sizes:
-            start = np.arange(max(fresh - size + 1, 0), len(ids) - size + 1)
-            good = slots[start] > 0
-            for k in range(size - 1):
-                good &= joined[start + k]
-            start = start[good]
+        for size in range(2, LONGEST + 1):
+            start, keys = self.phrases(ids, size, fresh)
+            if self.frequent_phrases is not None:
+                start = start[_is_set(self.frequent_phrases, keys.view(np.int64)) > 0]
             rest = np.zeros(len(start), np.int64)
             for k in range(1, LONGEST):
-                rest = rest << _ID_BITS | (slots[start + k] if k < size else 0)
-            self.trie.add(slots[start], rest)
+                rest = rest << _ID_BITS | (ids[start + k] if k < size else 0)
+            self.trie.add(ids[start], rest)
 
     def results(self, all_of_it: bool) -> Iterator[pa.RecordBatch]:
         if self.trie.size <= (0 if all_of_it else HELD_PHRASES):
@@ -324,8 +320,8 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, least: int = LEAST_COUNT
     words = merged("words", _SingleWords())
     # The same hash as in _Numbers.
     frequent_words = _frequent(words.where(enough).select(F.xxhash64(F.concat("lang", F.lit("\0"), "phrase")).alias("key")))
-    pairs = rows.mapInArrow(_PairHashes(frequent_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    phrases = merged("phrases", _Phrases((2, 3, 4), frequent_words, _frequent(pairs.where(enough))))
+    hashes = rows.mapInArrow(_PhraseHashes(frequent_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    phrases = merged("phrases", _Phrases(frequent_words, _frequent(hashes.where(enough))))
     return (words.unionByName(phrases).where(enough).select("lang", "phrase", F.split("phrase", " ").alias("words"), "n"),
             words.groupBy("lang").agg(F.sum("n").alias("n")))
 

@@ -69,7 +69,7 @@ def test_early_runs_hold_all_phrases(docs, monkeypatch, most_words):
     rows = [(r.lang or "und", r.text) for r in docs.collect() if r.text is not None]
     batch = pa.record_batch({"lang": [r[0] for r in rows], "text": [r[1].encode() for r in rows]})
     counted, plain = Counter(), Counter()
-    for run in phrases._Phrases((2, 3, 4))(iter([batch])):
+    for run in phrases._Phrases()(iter([batch])):
         own = list(zip(*(run[c].to_pylist() for c in ("lang", "phrase", "n"))))
         assert own == sorted(own, key=lambda r: (r[0], r[1].encode()))
         for lang, phrase, n in own:
