@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netpulse.session import checkpoint_root
+from netpulse.session import checkpoint_root, scratch_path
 
 
 class RoundLimitReached(RuntimeError):
@@ -71,7 +71,17 @@ class Rounds:
         self._cached.clear()
 
 
-def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` outside a loop (for results reused many times)."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+class Stored:
+    """Writes small results between steps to a scratch folder of its own and reads them back.
+
+    Unlike a checkpoint, a written table has a known size, so Spark itself decides which
+    joins may broadcast it."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.tables = spark, scratch_path(spark, name), 0
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

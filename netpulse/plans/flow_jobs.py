@@ -33,8 +33,7 @@ def first_augmenting_path(spark: SparkSession, folder: str, source: int | None =
     g = tables.follower_graph(spark, folder)
     s, t = _pair(g, source, target, seed)
     cap = fl.capacities(g).persist()
-    empty = spark.createDataFrame([], "src long, dst long, f long")
-    path, b = fl.shortest_augmenting_path(spark, cap, empty, s, t) if s is not None else (None, 0)
+    path, b = fl.shortest_path(spark, cap, s, t) if s is not None and t is not None else (None, 0)
     return fl.path_rows(spark, path, b)
 
 
@@ -65,7 +64,10 @@ def _connectivity(spark: SparkSession, g: Graph, source, target, seed, max_paths
 def follower_pair_connectivity(spark: SparkSession, folder: str, source: int | None = None,
                                target: int | None = None, seed: str = "1",
                                max_paths: int | None = 5) -> DataFrame:
-    """Edge-disjoint follow paths between two users, by at most ``max_paths`` augmentations."""
+    """Edge-disjoint follow paths between two users; the search ends once it has ``max_paths``.
+
+    A search finds many paths at once, so the value may be higher; ``converged`` tells
+    whether there are no more."""
     return _connectivity(spark, tables.follower_graph(spark, folder), source, target, seed,
                          max_paths, True)
 

@@ -39,15 +39,14 @@ def test_cancel_network_undoes_flow(spark):
 
 def test_widest_first_path(spark):
     cap = _cap(spark, [(1, 2, 1), (2, 4, 1), (1, 3, 5), (3, 4, 5)])
-    empty = spark.createDataFrame([], "src long, dst long, f long")
-    path, b = fl.shortest_augmenting_path(spark, cap, empty, 1, 4)
+    path, b = fl.shortest_path(spark, cap, 1, 4)
     assert path == [1, 3, 4] and b == 5
     assert fl.max_flow(spark, cap, 1, 4).value == 6
 
 
 def test_cap_reports_not_converged(spark):
     cap = _cap(spark, [(a, b, 1) for a, b in CANCEL])
-    res = fl.max_flow(spark, cap, 1, 8, max_paths=1)
+    res = fl.max_flow(spark, cap, 1, 8, enough=1)
     assert res.value == 1 and not res.converged
 
 
@@ -66,3 +65,20 @@ def test_same_or_missing_vertex_gives_zero(spark):
     cap = _cap(spark, [(1, 2, 1)])
     assert fl.max_flow(spark, cap, 1, 1).value == 0
     assert fl.max_flow(spark, cap, 1, 99).value == 0
+
+
+def test_searches_do_not_follow_the_flow(spark):
+    """A thousand units over forty paths of equal length take one search, and one to see that none is left."""
+    cap = _cap(spark, [(0, i, 25) for i in range(1, 41)] + [(i, 100 + i % 7, 20 + i % 9) for i in range(1, 41)]
+               + [(100 + i, 200, 1_000) for i in range(7)])
+    res = fl.max_flow(spark, cap, 0, 200)
+    assert res.value == sum(min(25, 20 + i % 9) for i in range(1, 41)) and res.searches == 2
+
+
+def test_excess_is_returned(spark):
+    """Vertex 2 gets more than it can pass on, and the surplus must not stay there."""
+    rows = [(0, 1, 5), (0, 3, 5), (1, 2, 5), (3, 2, 5), (3, 4, 2), (2, 5, 3), (4, 5, 9)]
+    cap = _cap(spark, rows)
+    res = fl.max_flow(spark, cap, 0, 5)
+    assert res.value == 5
+    _check_flow(rows, fl.edge_flows(cap, res.flow).collect(), 0, 5, 5)
