@@ -11,25 +11,30 @@ from netpulse.sources.text import parse_activity_lines, parse_edge_list, read_te
 from netpulse.sources.validate import validate_activity_log as validate_op
 
 
+def _written(spark: SparkSession, good: DataFrame, bad: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write the good rows to ``out_dir/name`` and the others, with their reasons, to
+    ``out_dir/quarantine``; returns the written good rows.  Without ``out_dir``, the folder is
+    a new one under the session's shared checkpoint folder."""
+    folder = out_dir or scratch_path(spark, name)
+    write_parquet(good, f"{folder}/{name}")
+    write_parquet(bad, f"{folder}/quarantine")
+    return spark.read.schema(good.schema).parquet(f"{folder}/{name}")
+
+
 def load_edge_list(spark: SparkSession, folder: str, strict: bool = False,
                    out_dir: str | None = None) -> DataFrame:
-    """Typed follower edges parsed from the raw edge-list lines; malformed lines are
-    quarantined (written to ``out_dir/quarantine`` when ``out_dir`` is given)."""
+    """Typed follower edges parsed from the raw edge-list lines and written as a table, beside
+    a quarantine of the malformed lines."""
     good, bad = parse_edge_list(tables.read_table(spark, folder, "edge_list_lines"), strict)
-    if out_dir:
-        write_parquet(good, f"{out_dir}/edges")
-        write_parquet(bad, f"{out_dir}/quarantine")
-    return good
+    return _written(spark, good, bad, "edges", out_dir)
 
 
 def load_activity_log(spark: SparkSession, folder: str, strict: bool = False,
                       out_dir: str | None = None) -> DataFrame:
-    """Typed activity rows parsed from the raw log lines, headers skipped anywhere."""
+    """Typed activity rows parsed from the raw log lines, headers skipped anywhere, and written
+    as a table, beside a quarantine of the malformed lines."""
     good, bad = parse_activity_lines(tables.read_table(spark, folder, "activity_lines"), strict)
-    if out_dir:
-        write_parquet(good, f"{out_dir}/log")
-        write_parquet(bad, f"{out_dir}/quarantine")
-    return good
+    return _written(spark, good, bad, "log", out_dir)
 
 
 def read_edge_list_files(spark: SparkSession, path: str, strict: bool = False):
@@ -43,12 +48,10 @@ def read_activity_files(spark: SparkSession, path: str, strict: bool = False):
 
 
 def validate_activity_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The activity log with kinds normalised and invalid rows quarantined."""
+    """The activity log with kinds normalised, written as a table beside a quarantine of the
+    invalid rows."""
     clean, bad = validate_op(tables.activity_log(spark, folder), tables.interaction_kinds(spark, folder))
-    if out_dir:
-        write_parquet(clean, f"{out_dir}/clean")
-        write_parquet(bad, f"{out_dir}/quarantine")
-    return clean
+    return _written(spark, clean, bad, "clean", out_dir)
 
 
 def export_edge_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +61,7 @@ def export_edge_list(spark: SparkSession, folder: str, out_dir: str | None = Non
     checkpoint folder."""
     path = out_dir or scratch_path(spark, "export_edge_list")
     write_edge_list_text(tables.follow_edges(spark, folder), path)
-    edges, _ = read_edge_list_files(spark, path, strict=True)
+    edges, _ = parse_edge_list(read_text_lines(spark, path, numbered=False), strict=True)
     return edges.select("src", "dst")
 
 

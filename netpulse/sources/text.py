@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netpulse.session import scratch_path
+
 ACTIVITY_HEADER = "Source Target Timestamp Kind"
 INTEGER = r"^[+-]?[0-9]+\z"
 
@@ -19,18 +21,26 @@ class MalformedLine(ValueError):
     """Raised by a strict parse on the first malformed line."""
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of the text files under ``path``.
 
-    Each file is read whole by one task so that its line numbers are exact;
-    the files of a folder are spread over the tasks."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    # A final newline ends the last line; it does not open an empty one.
-    last = F.max("pos").over(Window.partitionBy("file_name"))
-    lines = lines.withColumn("_last", last).where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    Large files are read in splits by many tasks.  A split's lines are numbered from the
+    number of lines in the splits before it, one row each.  The lines are written once in
+    between, so that counts and numbers come from the same splits.  Without ``numbered``,
+    ``line_no`` is null and the files are read once."""
+    rows = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    if not numbered:
+        return rows.select("file_name", F.lit(None).cast("long").alias("line_no"), "line")
+    folder = scratch_path(spark, "text_lines")
+    rows.write.parquet(folder)
+    rows = spark.read.schema(rows.schema).parquet(folder)
+    splits = rows.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_name", "split", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return rows.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def _as_long(field: Column) -> Column:

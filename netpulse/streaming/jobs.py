@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from netpulse.functions.columns import HOUR, bucket_start, grid_bin
 from netpulse.session import scratch_path
 from netpulse.sources import tables
+from netpulse.sources.sinks import write_parquet
 from netpulse.sources.text import parse_activity_lines
-from netpulse.streaming.tables import batch_writer, read_appended, read_latest, read_stream, run_to_end
+from netpulse.streaming.tables import batch_writer, read_appended, read_latest, read_state, read_stream, run_to_end
 
 DAY = 24 * HOUR
 
@@ -48,21 +49,15 @@ def _start(df: DataFrame, run: StreamRun, mode: str, writer) -> dict:
 
 def new_edges_stream(spark: SparkSession, folder: str, run: StreamRun) -> dict:
     """Append every ordered pair once, the first time it arrives, with the smallest
-    ``ingested_at`` among its rows.  Each batch is reduced to one row per pair and
-    anti-joined with the pairs emitted by earlier batches."""
-    out = f"{run.out_dir}/pairs"
-    with_batch = (StructType().add("src", "long").add("dst", "long")
-                  .add("first_ingested_at", "timestamp").add("batch", "long"))
+    ``ingested_at`` among its rows of that batch.
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark_ = df.sparkSession
-        firsts = df.groupBy("src", "dst").agg(F.min("ingested_at").alias("first_ingested_at"))
-        earlier = read_appended(spark_, out, with_batch).where(F.col("batch") < batch_id).select("src", "dst")
-        new = firsts.join(earlier, ["src", "dst"], "left_anti")
-        batch_writer(out)(new, batch_id)
-
-    valid = _log_stream(spark, folder, run).where(F.col("dst").isNotNull())
-    return _start(valid.select("src", "dst", "ingested_at"), run, "append", write)
+    Pairs seen before are keyed state of the query, together with the time of the batch that
+    brought them, so a batch looks up its own pairs only and never the table written so far."""
+    # Within a batch the current time is one constant, which a replay of the batch repeats.
+    valid = _log_stream(spark, folder, run).where(F.col("dst").isNotNull()).withColumn("batch", F.current_timestamp())
+    pairs = valid.groupBy("src", "dst").agg(F.min("ingested_at").alias("first_ingested_at"), F.min("batch").alias("first_batch"))
+    new = pairs.where(F.col("first_batch") == F.current_timestamp()).drop("first_batch")
+    return _start(new, run, "update", batch_writer(f"{run.out_dir}/pairs"))
 
 
 def stream_new_edges(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
@@ -80,33 +75,13 @@ def adjacency_frames_stream(spark: SparkSession, folder: str, run: StreamRun,
                             origin: int = 1772409600, step: int = HOUR, bins: int = 500,
                             lo: int = 1_000_000_000_000_000, hi: int = 1_001_000_000_000_000,
                             delay_seconds: int = 2 * DAY) -> dict:
-    """Tumbling per-step adjacency counts by event time, with a watermark.
+    """Tumbling per-step adjacency counts by event time, each window written once, when the
+    watermark passes its end.
 
     A row belongs to the window ``(t - step, t]``: Spark's windows are
     ``[start, end)``, so the window is taken over ``ts - 1 s`` with its start
-    aligned to ``origin``, and ``t`` is the window's end.  Rows behind the
-    watermark are dropped and counted.  A window's count is final once the
-    watermark passes its end; the table always holds each window's latest count."""
-    valid = _log_stream(spark, folder, run).where(F.col("dst").isNotNull())
-    ev = valid.select(F.timestamp_seconds(F.col("ts") - F.lit(1)).alias("et"),
-                      grid_bin("src", F.lit(lo), F.lit(hi), bins).alias("x"),
-                      grid_bin("dst", F.lit(lo), F.lit(hi), bins).alias("y"))
-    start = f"{origin % step} seconds"
-    counts = (ev.withWatermark("et", f"{delay_seconds} seconds")
-              .groupBy(F.window("et", f"{step} seconds", f"{step} seconds", start), "x", "y")
-              .agg(F.count(F.lit(1)).alias("n")))
-    frames = counts.select(F.unix_seconds(F.col("window.end")).alias("t"), "x", "y", "n")
-    return _start(frames, run, "update", batch_writer(f"{run.out_dir}/frames"))
-
-
-def closed_adjacency_frames_stream(spark: SparkSession, folder: str, run: StreamRun,
-                                   origin: int = 1772409600, step: int = HOUR, bins: int = 500,
-                                   lo: int = 1_000_000_000_000_000, hi: int = 1_001_000_000_000_000,
-                                   delay_seconds: int = 2 * DAY) -> dict:
-    """The same frames in append mode: each window is emitted exactly once, when the
-    watermark passes its end, with its final count.  Windows still open when the
-    input ends stay in the state until later input closes them.  Returns the
-    number of batches and of rows dropped as late."""
+    aligned to ``origin``, and ``t`` is the window's end.  Windows that are open when the
+    input ends stay in the query's state until later input closes them."""
     valid = _log_stream(spark, folder, run).where(F.col("dst").isNotNull())
     ev = valid.select(F.timestamp_seconds(F.col("ts") - F.lit(1)).alias("et"),
                       grid_bin("src", F.lit(lo), F.lit(hi), bins).alias("x"),
@@ -119,15 +94,41 @@ def closed_adjacency_frames_stream(spark: SparkSession, folder: str, run: Stream
 
 
 def closed_adjacency_frames(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The windows emitted so far by :func:`closed_adjacency_frames_stream`."""
+    """The windows that :func:`adjacency_frames_stream` has closed so far."""
     return read_appended(spark, f"{run.out_dir}/closed", FRAME_SCHEMA)
 
 
-def stream_adjacency_frames(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
-    """Per-hour adjacency counts on a 500 by 500 id grid, kept from the activity stream."""
+def open_adjacency_frames(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The windows that are still open, as they are in the state of the stopped query."""
+    state = read_state(spark, run.checkpoint)
+    if state is None:
+        return spark.createDataFrame([], FRAME_SCHEMA)
+    start, x, y = (F.col("key").getField(name) for name in state.schema["key"].dataType.fieldNames())
+    counts = F.col("value").getField(state.schema["value"].dataType.fieldNames()[0])
+    return state.select(F.unix_seconds(start.getField("end")).alias("t"), x.alias("x"), y.alias("y"), counts.alias("n"))
+
+
+def late_rows(spark: SparkSession, folder: str, frames: DataFrame) -> DataFrame:
+    """One row ``(valid_rows, counted_rows, late_rows)``: valid rows of the log that is read to
+    its end, those in ``frames``, and those that came after their window had closed.
+
+    It is a difference of totals, so it is exact over any number of stops and restarts."""
+    valid = tables.activity_log(spark, folder).where(F.col("dst").isNotNull()).agg(F.count(F.lit(1)).alias("valid_rows"))
+    counted = frames.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("counted_rows"))
+    return valid.crossJoin(counted).withColumn("late_rows", F.col("valid_rows") - F.col("counted_rows"))
+
+
+def stream_adjacency_frames(spark: SparkSession, folder: str, run: StreamRun | None = None,
+                            delay_seconds: int = 2 * DAY) -> DataFrame:
+    """Per-hour adjacency counts on a 500 by 500 id grid from the activity stream: the windows
+    closed on the way and those still open at the end.
+
+    How many rows came too late to count is written to ``late_rows`` in the output folder."""
     run = run or StreamRun.fresh(spark, "stream_adjacency_frames")
-    adjacency_frames_stream(spark, folder, run)
-    return read_latest(spark, f"{run.out_dir}/frames", FRAME_SCHEMA, ["t", "x", "y"])
+    adjacency_frames_stream(spark, folder, run, delay_seconds=delay_seconds)
+    frames = closed_adjacency_frames(spark, run).unionByName(open_adjacency_frames(spark, run))
+    write_parquet(late_rows(spark, folder, frames), f"{run.out_dir}/late_rows")
+    return frames
 
 
 RATE_SCHEMA = StructType().add("t", "long").add("n", "long")

@@ -61,11 +61,18 @@ def read_latest(spark: SparkSession, path: str, schema: StructType, key: list[st
             .select(*schema.fieldNames()))
 
 
+def read_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """The keys and values that a stopped query holds in its first stateful operator, as of its
+    last batch; None if it has not run a batch yet."""
+    try:
+        return spark.read.format("statestore").load(checkpoint)
+    except Exception as err:
+        if "STDS_COMMITTED_BATCH_UNAVAILABLE" in str(err):
+            return None
+        raise
+
+
 def run_to_end(query: StreamingQuery) -> dict:
-    """Wait for an ``availableNow`` query and sum its late-row drops."""
+    """Wait for an ``availableNow`` query; returns its number of batches."""
     query.awaitTermination()
-    dropped = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
-            dropped += int(op.get("numRowsDroppedByWatermark", 0))
-    return {"batches": len(query.recentProgress), "dropped_late_rows": dropped}
+    return {"batches": len(query.recentProgress)}

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from netpulse.sources import text
+from netpulse.sources import tables, text
 from netpulse.plans import loader_jobs as j
 from netpulse.sources.text import MalformedLine, parse_activity_lines, parse_edge_list, read_text_lines
 from tests.compare import assert_frames_match, duck, spark_pdf
@@ -64,3 +64,33 @@ def test_a_line_break_is_not_part_of_a_number(spark):
     edges = spark.createDataFrame([("f", 1, "1 2\r\r"), ("f", 2, "3 4\r")], "file_name string, line_no long, line string")
     good, bad = text.parse_edge_list(edges)
     assert [(r.src, r.dst) for r in good.collect()] == [(3, 4)] and bad.count() == 1
+
+
+def test_line_numbers_across_splits(spark):
+    """Files are cut into splits of a thousand bytes, also inside lines."""
+    folder = tempfile.mkdtemp(prefix="netpulse-splits-")
+    files = {"a.txt": ["x" * (i * 7 % 50) for i in range(900)], "b.txt": ["", "", "y" * 5_000, "", "z"], "c.txt": [f"{i}\r" for i in range(3_000)]}
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(lines) + ("\n" if name != "b.txt" else ""))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        rows = read_text_lines(spark, folder)
+        got = {(os.path.basename(r.file_name), r.line_no): r.line for r in rows.collect()}
+        assert rows.count() == len(got)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == {(name, i): line for name, lines in files.items() for i, line in enumerate(lines, 1)}
+
+
+def test_malformed_lines_are_kept_in_the_quarantine(spark, odd, tmp_path):
+    raw = tables.read_table(spark, odd, "edge_list_lines")
+    good = j.load_edge_list(spark, odd, out_dir=str(tmp_path))
+    bad = spark.read.parquet(f"{tmp_path}/quarantine")
+    skipped = raw.where(r"trim(regexp_replace(line, '[\\s]+', ' ')) = '' or ltrim(regexp_replace(line, '[\\s]+', ' ')) like '#%'")
+    assert bad.count() > 0 and bad.where("reason is null").count() == 0
+    assert good.count() + bad.count() + skipped.count() == raw.count()

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,25 +93,35 @@ def test_hourly_rate_after_restart(spark, split_folder):
     assert_frames_match(got, spark_pdf(series_jobs.hourly_action_rate(spark, split_folder)))
 
 
-def test_adjacency_frames_match_batch(spark, split_folder):
-    run = _run(spark, "frames")
-    got = spark_pdf(sj.stream_adjacency_frames(spark, split_folder, run))
-    log = tables.valid_actions(tables.activity_log(spark, split_folder))
-    want = spark_pdf(temporal.adjacency_frames(log, 3600, 500, lo=1_000_000_000_000_000,
+def _batch_frames(spark, folder):
+    log = tables.valid_actions(tables.activity_log(spark, folder))
+    return spark_pdf(temporal.adjacency_frames(log, 3600, 500, lo=1_000_000_000_000_000,
                                                hi=1_001_000_000_000_000, origin=1772409600))
-    assert_frames_match(got, want)
 
 
-def test_closed_frames_are_emitted_once_with_final_counts(spark, split_folder):
-    run = _run(spark, "closed-frames")
-    report = sj.closed_adjacency_frames_stream(spark, split_folder, run, delay_seconds=3600)
-    got = spark_pdf(sj.closed_adjacency_frames(spark, run))
-    log = tables.valid_actions(tables.activity_log(spark, split_folder))
-    want = spark_pdf(temporal.adjacency_frames(log, 3600, 500, lo=1_000_000_000_000_000,
-                                               hi=1_001_000_000_000_000, origin=1772409600))
-    assert len(got) > 0 and not got.duplicated(["t", "x", "y"]).any()
-    final = want.set_index(["t", "x", "y"])["n"]
-    emitted = got.set_index(["t", "x", "y"])["n"]
-    # Rows that arrive after the watermark passed their window are dropped and counted.
-    assert (emitted <= final.loc[emitted.index]).all()
-    assert report["dropped_late_rows"] >= int((final.loc[emitted.index] - emitted).sum())
+def test_adjacency_frames_match_batch(spark, split_folder):
+    run = _run(spark, "frames")
+    got = spark_pdf(sj.stream_adjacency_frames(spark, split_folder, run))
+    assert_frames_match(got, _batch_frames(spark, split_folder))
+    assert len(spark_pdf(sj.closed_adjacency_frames(spark, run))) > 0
+
+
+def _write_log(folder, name, rows):
+    os.makedirs(f"{folder}/activity_log.parquet", exist_ok=True)
+    frame = pd.DataFrame(rows, columns=["src", "dst", "ts"]).assign(kind="RT", ingested_at=pd.Timestamp("2026-03-02"))
+    frame["ingested_at"] = frame["ingested_at"].astype("datetime64[us]")
+    frame.to_parquet(f"{folder}/activity_log.parquet/{name}.parquet")
+
+
+def test_late_rows_are_counted_over_restarts(spark):
+    """Actions made up for the test: five rows of one cell come after their window has closed."""
+    run, folder = _run(spark, "late"), tempfile.mkdtemp(prefix="netpulse-late-")
+    t0, low = 1772409600, 1_000_000_000_000_000
+    _write_log(folder, "a", [(low, low, t0 + 10)] * 3 + [(low, low, t0 + 20_000)])
+    first = spark_pdf(sj.stream_adjacency_frames(spark, folder, run, delay_seconds=3600))
+    assert sorted(zip(first["t"], first["n"])) == [(t0 + 3600, 3), (t0 + 21_600, 1)]
+    _write_log(folder, "b", [(low, low, t0 + 30)] * 5 + [(low, low, t0 + 20_001)])
+    second = spark_pdf(sj.stream_adjacency_frames(spark, folder, run, delay_seconds=3600))
+    assert sorted(zip(second["t"], second["n"])) == [(t0 + 3600, 3), (t0 + 21_600, 2)]
+    report = spark.read.parquet(f"{run.out_dir}/late_rows").first()
+    assert (report.valid_rows, report.counted_rows, report.late_rows) == (10, 5, 5)
