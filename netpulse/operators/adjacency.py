@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netpulse.operators.iterate import Stored
+
+#: Edges of one vertex that are kept together; a vertex with more is a hub.
+HUB_EDGES = 100_000
+#: Vertices up to which a set of them is small enough to send to every task.
+FEW_VERTICES = 500_000
+
 
 def weighted_adjacency(edges: DataFrame) -> DataFrame:
     """``(x, y, w)``: every edge seen from both ends, repeats merged into a weight.
@@ -30,3 +37,29 @@ def both_directions(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     return pairs.select(F.inline(F.array(
         F.struct(F.col(a).alias("x"), F.col(b).alias("y")),
         F.struct(F.col(b).alias("x"), F.col(a).alias("y")))))
+
+
+class PlacedEdges:
+    """Edges that are dealt out once by their ``key`` end and then stay where they are.
+
+    Every round of a loop brings values of vertices to them.  The edges of a hub lie in several
+    parts, and its value is copied to each of them, so no task holds all edges of a hub."""
+
+    def __init__(self, spark: SparkSession, edges: DataFrame, key: str, other: str, hub_edges: int = HUB_EDGES):
+        self.key = key
+        sizes = edges.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_edges)
+        # At most one row for every ``hub_edges`` edges.
+        self.hubs = Stored(spark, "hubs")(sizes.select(key, F.ceil(F.col("n") / hub_edges).cast("int").alias("parts")))
+        part = F.pmod(F.hash(other), F.coalesce("parts", F.lit(1)))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.edges = (edges.join(self.hubs, key, "left").withColumn("part", part).drop("parts")
+                      .repartition(partitions, key, "part").persist())
+
+    def meet(self, values: DataFrame) -> DataFrame:
+        """``values``, one or more rows for a ``key``, joined with the edges at that end."""
+        parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+        copies = values.join(self.hubs, self.key, "left").withColumn("part", F.explode(parts)).drop("parts")
+        return copies.join(self.edges, [self.key, "part"]).drop("part")
+
+    def release(self) -> None:
+        self.edges.unpersist()

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netpulse.graph import Graph
-from netpulse.operators.adjacency import both_directions, simple_pairs, weighted_adjacency
+from netpulse.operators.adjacency import FEW_VERTICES, PlacedEdges, both_directions, simple_pairs, weighted_adjacency
 from netpulse.operators.iterate import Rounds
 
 
-def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFrame:
+def _few_neighbours(rounds: Rounds, nb: PlacedEdges, changed: DataFrame) -> DataFrame | None:
+    """``(x)``: the neighbours of the changed vertices ``(y)``, or None if they are too many to
+    send to every task; all vertices are then worked on, with the same result."""
+    near = rounds.keep(nb.meet(changed).select("x").distinct())
+    return near if near.count() <= FEW_VERTICES else None
+
+
+def _of(active: DataFrame | None, rows: DataFrame) -> DataFrame:
+    # Counted above, so the broadcast is of a checked size.
+    return rows if active is None else rows.join(F.broadcast(active), "x", "left_semi")
+
+
+def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000,
+            frontier_share: float = 0.01) -> DataFrame:
     """``(id, shell)`` by the peeling rule: for k = 1, 2, ... recompute the total
     (multigraph) degree, remove once every vertex below k, label the survivors k;
     stop when none is left.  A vertex keeps its last label, 0 if removed at k = 1.
@@ -23,14 +35,12 @@ def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFram
     below k.  The peeling outcome is the greatest fixed point of this monotone
     rule, so starting from ``degree + 1`` and applying it until nothing changes
     gives exactly the peeling result, in far fewer rounds than the deepest
-    shell.  Each round recomputes only the neighbours of vertices that changed,
-    from per-(vertex, neighbour value) weights: a hub costs one row per distinct
-    neighbour value, not one per neighbour."""
-    adj = weighted_adjacency(g.edges)
-    # Not pre-partitioned by vertex: a hub holding a large share of the edges
-    # would make one task scan them every round.  Adaptive execution broadcasts
-    # small active sets and splits skewed partitions of the per-round joins.
-    nb = adj.where(F.col("x") != F.col("y")).persist()
+    shell.  A round works on per-(vertex, neighbour value) weights: a hub costs one
+    row per distinct neighbour value, not one per neighbour.  Edges stay where they
+    are; once at most ``frontier_share`` of the vertices changed, only their
+    neighbours are recomputed."""
+    adj = weighted_adjacency(g.edges).persist()
+    nb = PlacedEdges(spark, adj.where(F.col("x") != F.col("y")), "y", "x")
     loops = adj.where(F.col("x") == F.col("y")).select(F.col("x").alias("id"), F.col("w").alias("selfw"))
     deg = adj.groupBy(F.col("x").alias("id")).agg(F.sum("w").alias("deg"))
     state = (g.vertices.join(deg, "id", "left").join(loops, "id", "left")
@@ -38,15 +48,14 @@ def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFram
                      (F.coalesce("deg", F.lit(0)) + F.lit(1)).cast("long").alias("r")))
     rounds = Rounds(spark, "k_shell", max_rounds)
     state = rounds.cut(state)
-    active = state.select("id")
+    n = state.count()
+    active = None
     top = F.lit(2 ** 62).cast("long")
     while True:
         rounds.tick()
-        vals = (nb.join(active.withColumnRenamed("id", "x"), "x", "left_semi")
-                .join(state.select(F.col("id").alias("y"), F.col("r").alias("c")), "y")
+        vals = (_of(active, nb.meet(state.select(F.col("id").alias("y"), F.col("r").alias("c"))))
                 .groupBy("x", "c").agg(F.sum("w").alias("wc")))
-        own = (state.join(active, "id", "left_semi")
-               .select(F.col("id").alias("x"), top.alias("c"), F.col("selfw").alias("wc")))
+        own = _of(active, state.select(F.col("id").alias("x"), top.alias("c"), F.col("selfw").alias("wc")))
         w = Window.partitionBy("x").orderBy(F.desc("c"))
         steps = vals.unionByName(own).select(
             "x", "c", F.sum("wc").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("weight"),
@@ -58,11 +67,13 @@ def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFram
             "id", "selfw", F.least("r", F.coalesce("new", "r")).alias("r"),
             (F.coalesce("new", "r") < F.col("r")).alias("changed")))
         changed = state.where("changed").select(F.col("id").alias("y"))
-        if changed.limit(1).count() == 0:
+        n_changed = changed.count()
+        if n_changed == 0:
             break
-        active = nb.join(changed, "y", "left_semi").select(F.col("x").alias("id")).distinct()
+        active = None if n_changed > frontier_share * n else _few_neighbours(rounds, nb, changed)
         state = state.select("id", "selfw", "r")
-    nb.unpersist()
+    nb.release()
+    adj.unpersist()
     result = state.select("id", (F.col("r") - F.lit(1)).alias("shell"))
     return result
 
@@ -74,13 +85,12 @@ def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000,
     Starts from each vertex's number of distinct neighbours and repeatedly
     replaces it with the h-index of its neighbours' values (the largest h with
     at least h neighbours valued h or more) until nothing changes.  The h-index
-    is taken from per-(vertex, value) counts, with values capped at the vertex's
-    own, so a hub costs one row per distinct neighbour value, not one per
-    neighbour.  While many vertices change, every vertex is recomputed; once at
-    most ``frontier_share`` of them changed, only their neighbours are.
-    Vertices with only self-loops get 0."""
-    nb = both_directions(simple_pairs(g.edges)).persist()
-    sdeg = nb.groupBy(F.col("x").alias("id")).agg(F.count(F.lit(1)).cast("long").alias("core"))
+    is taken from per-(vertex, value) counts, so a hub costs one row per distinct
+    neighbour value, not one per neighbour.  Edges stay where they are.  While many
+    vertices change, every vertex is recomputed; once at most ``frontier_share`` of
+    them changed, only their neighbours are.  Vertices with only self-loops get 0."""
+    nb = PlacedEdges(spark, both_directions(simple_pairs(g.edges)), "y", "x")
+    sdeg = nb.edges.groupBy(F.col("x").alias("id")).agg(F.count(F.lit(1)).cast("long").alias("core"))
     core = g.vertices.join(sdeg, "id", "left").select(
         "id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
     rounds = Rounds(spark, "exact_coreness", max_rounds)
@@ -89,10 +99,7 @@ def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000,
     active = None
     while True:
         rounds.tick()
-        rows = nb if active is None else nb.join(active, "x", "left_semi")
-        vals = (rows.join(core.select(F.col("id").alias("x"), F.col("core").alias("own")), "x")
-                .join(core.select(F.col("id").alias("y"), F.col("core").alias("c")), "y")
-                .select("x", F.least("c", "own").alias("c")))
+        vals = _of(active, nb.meet(core.select(F.col("id").alias("y"), F.col("core").alias("c"))))
         counts = vals.groupBy("x", "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("x").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
         h = (counts.select("x", "c", F.sum("k").over(w).alias("atleast"))
@@ -104,8 +111,7 @@ def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000,
         n_changed = changed.count()
         if n_changed == 0:
             break
-        active = (None if n_changed > frontier_share * n else
-                  nb.join(changed, "y", "left_semi").select("x").distinct())
+        active = None if n_changed > frontier_share * n else _few_neighbours(rounds, nb, changed)
         core = core.select("id", "core")
-    nb.unpersist()
+    nb.release()
     return core.select("id", "core")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.graph import Graph
+from netpulse.operators.adjacency import PlacedEdges
 from netpulse.operators.iterate import Rounds
 
 RESET = 0.15
@@ -30,7 +31,7 @@ def pagerank(spark: SparkSession, g: Graph, tol: float = 1e-4, reset: float = RE
     out = g.edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weights = (g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
                .join(out, "src").select("src", "dst", (F.col("k") / F.col("out")).alias("w")))
-    weights = weights.persist()
+    weights = PlacedEdges(spark, weights, "src", "dst")
     vertices = g.vertices.persist()
     rounds = Rounds(spark, "pagerank", max_rounds)
     frontier = rounds.cut(vertices.select(F.col("id").alias("src"), F.lit(reset).alias("delta"))
@@ -40,7 +41,7 @@ def pagerank(spark: SparkSession, g: Graph, tol: float = 1e-4, reset: float = RE
         if frontier.limit(1).count() == 0:
             break
         rounds.tick()
-        recv = (frontier.join(weights, "src")
+        recv = (weights.meet(frontier)
                 .groupBy(F.col("dst").alias("id"))
                 .agg((F.sum(F.col("delta") * F.col("w")) * F.lit(damp)).alias("gain")))
         recv = rounds.cut(recv)
@@ -51,5 +52,6 @@ def pagerank(spark: SparkSession, g: Graph, tol: float = 1e-4, reset: float = RE
     total = reduce(DataFrame.unionByName, gains, base)
     rank = total.groupBy("id").agg(F.sum("gain").alias("rank"))
     rank = rank.persist()
+    weights.release()
     scale = rank.agg(F.count(F.lit(1)) / F.sum("rank")).scalar()
     return rank.select("id", (F.col("rank") * scale).alias("rank"))

@@ -104,3 +104,25 @@ def test_round_limit_raises(spark):
     g = Graph.from_edges(edges_df(spark, edges))
     with pytest.raises(RoundLimitReached):
         connected_components(spark, g, max_rounds=1)
+
+
+def test_edges_stay_where_they_are(spark):
+    """Hubs are spread over parts, every edge is met once, and the plan moves values only."""
+    from netpulse.operators.adjacency import PlacedEdges
+
+    rows = [(0, i) for i in range(250)] + [(i, 0) for i in range(1, 60)] + [(7, i) for i in range(100, 130)]
+    placed = PlacedEdges(spark, spark.createDataFrame(rows, "src long, dst long"), "src", "dst", hub_edges=50)
+    assert placed.edges.where("src = 0").select("part").distinct().count() == 5
+    values = spark.range(300).selectExpr("id AS src", "id * 2 AS value")
+    met = placed.meet(values)
+    assert sorted((r.src, r.dst, r.value) for r in met.collect()) == sorted((a, b, 2 * a) for a, b in rows)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = placed.meet(values)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = next(i for i, line in enumerate(plan.splitlines()) if "InMemoryTableScan" in line)
+    above = [line for line in plan.splitlines()[:scan]][-2:]
+    assert not any("Exchange" in line for line in above), plan
+    placed.release()
