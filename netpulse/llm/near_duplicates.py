@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.graph import Graph
+from netpulse.llm.bit_table import bit_table, is_set
 from netpulse.llm.words import mix, shingles, word_hashes
 from netpulse.operators.components import connected_components
 from netpulse.session import scratch_path
@@ -326,10 +327,19 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 
     groups = nodes.select("node", F.col("node").alias("group")).distinct()
     groups = linked(groups, _candidates(nodes.select("node", F.explode("bands").alias("key"))), "band")
-    placed = nodes.join(groups, "node").select("node", "group", "size", F.posexplode("first_marks").alias("place", "mark"))
-    # Marks of a single group have nothing to compare, and most marks are of a single text.
-    shared = placed.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    postings = stored(placed.join(shared.select("mark"), "mark"), "postings")
+    # Marks of a single group have nothing to compare, and most marks are of a single text.  A
+    # table of the others' bits keeps nearly all of them from being shuffled with their places.
+    grouped_nodes = nodes.join(groups, "node")
+    shared = (grouped_nodes.select("group", F.explode("first_marks").alias("key"))
+              .groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high"))
+    several = bit_table(shared)
+
+    @F.pandas_udf("array<int>")
+    def shared_places(marks: pd.Series) -> pd.Series:
+        return marks.map(lambda own: np.flatnonzero(is_set(several, np.asarray(own, np.int64))).astype(np.int32))
+
+    placed = grouped_nodes.select("node", "group", "size", "first_marks", F.explode(shared_places("first_marks")).alias("place"))
+    postings = stored(placed.select("node", "group", "size", "place", F.get("first_marks", F.col("place")).alias("mark")), "postings")
     groups = linked(groups, _central_pairs(postings, similarity), "central")
     groups = linked(groups, _remaining_pairs(stored(regrouped(groups), "regrouped"), similarity), "remaining")
 

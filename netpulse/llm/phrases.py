@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions.columns import idiv
+from netpulse.llm.bit_table import bit_table, is_set
 from netpulse.llm.byte_words import pieces
 from netpulse.llm.words import mix
 from netpulse.session import scratch_path
@@ -35,7 +36,6 @@ LEAST_COUNT = 30
 HELD_PHRASES, TABLE_ENTRIES = 600_000, 4_096
 #: Hashes of phrases that a task adds up before it passes them on.
 HELD_HASHES = 3_000_000
-FREQUENT_BITS = 1 << 27
 _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
 _REST_MASK = (1 << 3 * _ID_BITS) - 1
@@ -126,11 +126,6 @@ class PhraseTrie:
         return first, above | keys >> depth * _ID_BITS, counts
 
 
-def _is_set(bits: np.ndarray, keys: np.ndarray | int) -> np.ndarray:
-    at = keys & (FREQUENT_BITS - 1)
-    return bits[at >> 3] >> (at & 7) & 1
-
-
 class _Words:
     """The words that a task has met, numbered from 1, with their texts and hashes."""
 
@@ -147,7 +142,7 @@ class _Numbers(dict):
 
     def __missing__(self, word: bytes) -> int:
         key = xxhash.xxh64_intdigest(self.start + word, 42)
-        if self.frequent is not None and not _is_set(self.frequent, key):
+        if self.frequent is not None and not is_set(self.frequent, key):
             self[word] = 0
             return 0
         self[word] = len(self.words.texts)
@@ -278,7 +273,7 @@ class _Phrases(_Reader):
         for size in range(2, LONGEST + 1):
             start, keys = self.phrases(ids, size, fresh)
             if self.frequent_phrases is not None:
-                start = start[_is_set(self.frequent_phrases, keys.view(np.int64)) > 0]
+                start = start[is_set(self.frequent_phrases, keys.view(np.int64)) > 0]
             rest = np.zeros(len(start), np.int64)
             for k in range(1, LONGEST):
                 rest = rest << _ID_BITS | (ids[start + k] if k < size else 0)
@@ -291,18 +286,6 @@ class _Phrases(_Reader):
         yield from _run(self.words, [first, rest >> 2 * _ID_BITS, rest >> _ID_BITS & _ID_MASK, rest & _ID_MASK], counts)
 
 
-def _frequent(keys: DataFrame) -> np.ndarray:
-    """A table of ``FREQUENT_BITS`` bits, 16 MB whatever the number of rows, in which the bit of
-    every ``key`` is set."""
-    place = F.col("key").bitwiseAND(F.lit(FREQUENT_BITS - 1)) + 1
-    parts = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toPandas())
-    table = np.zeros((FREQUENT_BITS >> 15, 4_096), np.uint8)
-    for part, bits in zip(parts["part"], parts["bits"]):
-        table[part - 1] = np.frombuffer(bits, np.uint8)
-    return table.reshape(-1)
-
-
 def phrase_counts(spark: SparkSession, docs: DataFrame, least: int = LEAST_COUNT, lang_col: str = "lang",
                   text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, words, n)`` for all phrases of one to four words with at least ``least``
@@ -319,9 +302,9 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, least: int = LEAST_COUNT
     enough = F.col("n") >= least
     words = merged("words", _SingleWords())
     # The same hash as in _Numbers.
-    frequent_words = _frequent(words.where(enough).select(F.xxhash64(F.concat("lang", F.lit("\0"), "phrase")).alias("key")))
+    frequent_words = bit_table(words.where(enough).select(F.xxhash64(F.concat("lang", F.lit("\0"), "phrase")).alias("key")))
     hashes = rows.mapInArrow(_PhraseHashes(frequent_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    phrases = merged("phrases", _Phrases(frequent_words, _frequent(hashes.where(enough))))
+    phrases = merged("phrases", _Phrases(frequent_words, bit_table(hashes.where(enough))))
     return (words.unionByName(phrases).where(enough).select("lang", "phrase", F.split("phrase", " ").alias("words"), "n"),
             words.groupBy("lang").agg(F.sum("n").alias("n")))
 
