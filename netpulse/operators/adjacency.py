@@ -46,20 +46,23 @@ class PlacedEdges:
     parts, and its value is copied to each of them, so no task holds all edges of a hub."""
 
     def __init__(self, spark: SparkSession, edges: DataFrame, key: str, other: str, hub_edges: int = HUB_EDGES):
-        self.key = key
+        self.key, self.on = key, [key]
         sizes = edges.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_edges)
         # At most one row for every ``hub_edges`` edges.
         self.hubs = Stored(spark, "hubs")(sizes.select(key, F.ceil(F.col("n") / hub_edges).cast("int").alias("parts")))
-        part = F.pmod(F.hash(other), F.coalesce("parts", F.lit(1)))
+        if not self.hubs.isEmpty():
+            self.on = [key, "part"]
+            part = F.pmod(F.hash(other), F.coalesce("parts", F.lit(1)))
+            edges = edges.join(self.hubs, key, "left").withColumn("part", part).drop("parts")
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.edges = (edges.join(self.hubs, key, "left").withColumn("part", part).drop("parts")
-                      .repartition(partitions, key, "part").persist())
+        self.edges = edges.repartition(partitions, *self.on).persist()
 
     def meet(self, values: DataFrame) -> DataFrame:
         """``values``, one or more rows for a ``key``, joined with the edges at that end."""
-        parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-        copies = values.join(self.hubs, self.key, "left").withColumn("part", F.explode(parts)).drop("parts")
-        return copies.join(self.edges, [self.key, "part"]).drop("part")
+        if "part" in self.on:
+            parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+            values = values.join(self.hubs, self.key, "left").withColumn("part", F.explode(parts)).drop("parts")
+        return values.join(self.edges, self.on).drop("part")
 
     def release(self) -> None:
         self.edges.unpersist()

@@ -13,7 +13,7 @@ from netpulse.operators.iterate import Rounds
 def _few_neighbours(rounds: Rounds, nb: PlacedEdges, changed: DataFrame) -> DataFrame | None:
     """``(x)``: the neighbours of the changed vertices ``(y)``, or None if they are too many to
     send to every task; all vertices are then worked on, with the same result."""
-    near = rounds.keep(nb.meet(changed).select("x").distinct())
+    near = rounds.hold(nb.meet(changed).select("x").distinct())
     return near if near.count() <= FEW_VERTICES else None
 
 

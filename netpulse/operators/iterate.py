@@ -65,6 +65,11 @@ class Rounds:
         out = df.persist().checkpoint(eager=True)
         return out
 
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Keep a small side result in memory until the next :meth:`cut` has used it."""
+        self._cached.append(df.persist())
+        return df
+
     def release(self) -> None:
         for old in self._cached:
             old.unpersist()
