@@ -35,7 +35,9 @@ LEAST_COUNT = 30
 #: Phrases that a task holds before it writes a run, and entries of a table before it bursts.
 HELD_PHRASES, TABLE_ENTRIES = 600_000, 4_096
 #: Hashes of phrases that a task adds up before it passes them on.
-HELD_HASHES = 3_000_000
+HELD_HASHES = 2_000_000
+#: Bits of such a hash that are counted; phrases that share them are counted together at first.
+HASH_BITS = 40
 _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
 _REST_MASK = (1 << 3 * _ID_BITS) - 1
@@ -226,7 +228,8 @@ class _PhraseHashes(_Reader):
 
     def results(self, all_of_it: bool) -> Iterator[pa.RecordBatch]:
         if self.held and (all_of_it or sum(map(len, self.held)) > HELD_HASHES):
-            keys, counts = np.unique(np.concatenate(self.held), return_counts=True)
+            keys = np.concatenate(self.held) & np.uint64((1 << HASH_BITS) - 1)
+            keys, counts = np.unique(keys, return_counts=True)
             self.held = []
             yield pa.record_batch({"key": keys.view(np.int64), "n": counts.astype(np.int64)})
 
@@ -303,7 +306,9 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, least: int = LEAST_COUNT
     words = merged("words", _SingleWords())
     # The same hash as in _Numbers.
     frequent_words = bit_table(words.where(enough).select(F.xxhash64(F.concat("lang", F.lit("\0"), "phrase")).alias("key")))
-    hashes = rows.mapInArrow(_PhraseHashes(frequent_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    # Dealt out before they are added up: within a task, few of them still have an equal.
+    hashes = (rows.mapInArrow(_PhraseHashes(frequent_words), "key long, n long").repartition("key")
+              .groupBy("key").agg(F.sum("n").alias("n")))
     phrases = merged("phrases", _Phrases(frequent_words, bit_table(hashes.where(enough))))
     return (words.unionByName(phrases).where(enough).select("lang", "phrase", F.split("phrase", " ").alias("words"), "n"),
             words.groupBy("lang").agg(F.sum("n").alias("n")))
