@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netpulse.functions.columns import normalise_kind
 from netpulse.graph import endpoints
 from netpulse.operators.degrees import (dangling_ids, degree_distribution, degrees,
                                         graph_summary)
@@ -100,6 +101,24 @@ FROM i ORDER BY in_degree DESC, id LIMIT 5
 """
 
 
+def kind_top_in_degree(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` most targeted users of each interaction kind, ties by ascending id: whom people
+    retweet, mention and reply to.  Rows without a known kind don't count."""
+    actions = tables.valid_actions(tables.activity_log(spark, folder))
+    targeted = (actions.groupBy(normalise_kind("kind").alias("kind"), F.col("dst").alias("id"))
+                .agg(F.count(F.lit(1)).alias("in_degree")).where(F.col("kind").isin("RT", "MT", "RE")))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("in_degree"), "id"))
+    return targeted.withColumn("rank", place).where(F.col("rank") <= k).select("kind", "rank", "id", "in_degree")
+
+
+KIND_TOP_IN_DEGREE_SQL = """
+WITH i AS (SELECT upper(trim(kind, ' ' || chr(9))) AS kind, dst AS id, count(*) AS in_degree
+           FROM activity_log WHERE dst IS NOT NULL GROUP BY 1, 2)
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY in_degree DESC, id) AS INTEGER) AS rank, id, in_degree
+FROM i WHERE kind IN ('RT', 'MT', 'RE') QUALIFY rank <= 5
+"""
+
+
 def activity_graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Every id that appears as actor or target of a valid action."""
     return endpoints(tables.activity_graph(spark, folder).edges)

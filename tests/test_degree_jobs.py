@@ -9,6 +9,7 @@ CASES = [
     (j.activity_degree_distribution, j.ACTIVITY_DEGREE_DISTRIBUTION_SQL),
     (j.vertex_degrees, j.VERTEX_DEGREES_SQL),
     (j.activity_top_in_degree, j.ACTIVITY_TOP_IN_DEGREE_SQL),
+    (j.kind_top_in_degree, j.KIND_TOP_IN_DEGREE_SQL),
     (j.activity_graph_vertices, j.ACTIVITY_GRAPH_VERTICES_SQL),
     (j.edge_endpoint_degrees, j.EDGE_ENDPOINT_DEGREES_SQL),
     (j.follower_hub_subgraph, j.FOLLOWER_HUB_SUBGRAPH_SQL),
