@@ -253,79 +253,3 @@ def clustering_series(log: DataFrame, interval: int = HOUR) -> DataFrame:
     s = growth.join(per_t, "t", "left")
     total = F.sum(F.coalesce("dc", F.lit(0.0))).over(_over_time())
     return s.select("t", F.when(F.col("n_vertices") > 0, total / F.col("n_vertices")).alias("avg_coefficient"))
-
-
-def component_labels_over_time(spark, log: DataFrame, interval: int = HOUR,
-                               max_rounds: int = 10_000) -> DataFrame:
-    """``(id, t, label)``: change points of every vertex's weak-component label
-    (the smallest member id) across the cumulative snapshots.
-
-    A label is a non-increasing step function of time, starting at the vertex's
-    own id when it first appears.  Along a pair born at ``b``, a change point
-    ``(t, l)`` of one end becomes ``(max(t, b), l)`` at the other; each vertex
-    keeps the running minimum over time of all it receives.  Rounds repeat until
-    no function changes; only vertices that changed send in the next round."""
-    from netpulse.operators.iterate import Rounds
-    b = with_bucket(log, interval)
-    pairs = (b.where(F.col("src") != F.col("dst"))
-             .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-             .agg(F.min("t").alias("born")))
-    links = pairs.select(F.inline(F.array(
-        F.struct(F.col("a").alias("x"), F.col("b").alias("y"), "born"),
-        F.struct(F.col("b").alias("x"), F.col("a").alias("y"), "born")))).persist()
-    first = first_seen_vertices(log, interval)
-    rounds = Rounds(spark, "component_labels", max_rounds)
-    points = rounds.cut(first.select("id", "t", F.col("id").alias("label")))
-    senders = points
-    w = Window.partitionBy("id").orderBy("t", "label")
-    while True:
-        rounds.tick()
-        sent = (senders.select(F.col("id").alias("x"), "t", "label").join(links, "x")
-                .select(F.col("y").alias("id"), F.greatest("t", "born").alias("t"), "label"))
-        cand = points.unionByName(sent)
-        best = cand.groupBy("id", "t").agg(F.min("label").alias("label"))
-        running = best.select("id", "t", F.min("label").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("label"))
-        prev = F.lag("label").over(w)
-        new = (running.select("id", "t", "label", prev.alias("_prev"))
-               .where(F.col("_prev").isNull() | (F.col("label") < F.col("_prev"))).select("id", "t", "label"))
-        new = rounds.cut(new)
-        moved = new.join(points, ["id", "t", "label"], "left_anti").select("id").distinct()
-        if moved.limit(1).count() == 0:
-            break
-        senders = new.join(moved, "id", "left_semi")
-        points = new
-    links.unpersist()
-    return points
-
-
-def component_series(spark, log: DataFrame, interval: int = HOUR, k: int = 5) -> DataFrame:
-    """``(t, rank, component, size)``: the ``k`` largest weak components of every
-    cumulative snapshot, by size, ties by the smaller label.
-
-    Each label interval of a vertex adds one member to that label at its start
-    and removes it at its end; running sums per label give component sizes at
-    their change points, carried forward over the spine.  The top k per bucket
-    is taken in two levels (per salted part, then per bucket), so a bucket with
-    very many small components is not ranked in one task."""
-    pts = component_labels_over_time(spark, log, interval)
-    w = Window.partitionBy("id").orderBy("t")
-    spans = pts.select("label", "t", F.lead("t").over(w).alias("t_next"))
-    moves = spans.select("label", F.inline(F.array(
-        F.struct(F.col("t").alias("t"), F.lit(1).alias("d")),
-        F.struct(F.col("t_next").alias("t"), F.lit(-1).alias("d")))))
-    moves = moves.where(F.col("t").isNotNull()).groupBy("label", "t").agg(F.sum("d").alias("d"))
-    wl = Window.partitionBy("label").orderBy("t")
-    level = moves.select("label", "t", F.sum("d").over(wl.rowsBetween(*RUNNING)).alias("size"),
-                         F.lead("t").over(wl).alias("t_next"))
-    t_end = time_bounds(log, interval).select("t_end").scalar()
-    step = F.lit(interval).cast("long")
-    last = F.coalesce(F.col("t_next") - step, t_end)
-    sizes = (level.where(F.col("size") > 0)
-             .select(F.col("label").alias("component"), F.col("size").cast("long").alias("size"),
-                     F.explode(F.sequence("t", last, step)).alias("t")))
-    order = [F.desc("size"), F.asc("component")]
-    salted = sizes.withColumn("_part", F.pmod(F.xxhash64("component"), F.lit(64)))
-    local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("t", "_part").orderBy(*order)))
-             .where(F.col("_r") <= k))
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("t").orderBy(*order)).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("t", "rank", "component", "size")

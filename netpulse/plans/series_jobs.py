@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.functions.columns import HOUR
-from netpulse.operators import temporal
+from netpulse.operators import history, temporal
 from netpulse.sources import tables
 
 DEFAULT_SNAPSHOT_T = 1772755200
@@ -265,10 +265,9 @@ def clustering_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_series(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` largest weak components of the cumulative activity graph at every hour."""
-    return temporal.component_series(spark, _valid(spark, folder), HOUR, k)
+    return history.component_series(spark, _valid(spark, folder), HOUR, k)
 
 
 def path_length_series(spark: SparkSession, folder: str, k: int = 5, seed: str = "1") -> DataFrame:
     """Largest landmark mean distance of the cumulative activity graph at every hour."""
-    from netpulse.operators.paths import path_length_series as series_op
-    return series_op(spark, _valid(spark, folder), HOUR, k, seed)
+    return history.path_length_series(spark, _valid(spark, folder), HOUR, k, seed)

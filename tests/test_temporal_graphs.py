@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from netpulse.operators import temporal
+from netpulse.operators import history, temporal
 from tests import brute
 
 
@@ -39,7 +39,7 @@ def test_component_series_matches_snapshots(spark, seed):
     rows = _log(seed, n=30, rows=40)
     df = spark.createDataFrame(rows, "src long, dst long, ts long")
     got = {}
-    for r in temporal.component_series(spark, df).collect():
+    for r in history.component_series(spark, df).collect():
         got.setdefault(r["t"], []).append((r["rank"], r["component"], r["size"]))
     lo, hi = min(r[2] for r in rows) // 3600 * 3600, max(r[2] for r in rows) // 3600 * 3600
     assert sorted(got) == list(range(lo, hi + 1, 3600))
@@ -54,8 +54,7 @@ def test_path_length_series_matches_snapshots(spark):
     import hashlib
     rows = _log(5, n=25, rows=60)
     df = spark.createDataFrame(rows, "src long, dst long, ts long")
-    from netpulse.operators.paths import path_length_series
-    got = {r["t"]: r["max_mean_dist"] for r in path_length_series(spark, df, 3600, 5).collect()}
+    got = {r["t"]: r["max_mean_dist"] for r in history.path_length_series(spark, df, 3600, 5).collect()}
     lo, hi = min(r[2] for r in rows) // 3600 * 3600, max(r[2] for r in rows) // 3600 * 3600
     assert sorted(got) == list(range(lo, hi + 1, 3600))
     for t, value in got.items():
