@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions.columns import HOUR, anchored_step, bucket_start, grid_bin
+from netpulse.operators.clustering import triangles_by_birth
 
 RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
@@ -214,29 +215,15 @@ def clustering_series(log: DataFrame, interval: int = HOUR) -> DataFrame:
     """``(t, avg_coefficient)``: mean local clustering of every cumulative snapshot.
 
     Each simple pair is born at its first bucket and each triangle at the
-    latest birth of its three pairs; triangles are listed once on the final
-    graph (degree-oriented, per-edge intersection of neighbour maps that carry
-    the birth buckets).  Per vertex, running triangle and degree counts give the
-    coefficient at every bucket where either changes; the per-bucket sum of
-    coefficient changes, accumulated over the spine and divided by the
-    snapshot's vertex count, is the mean."""
-    from netpulse.operators.clustering import oriented_edges
+    latest birth of its three pairs.  Per vertex, running triangle and degree
+    counts give the coefficient at every bucket where either changes; the
+    per-bucket sum of coefficient changes, accumulated over the spine and divided
+    by the snapshot's vertex count, is the mean."""
     b = with_bucket(log, interval)
     pairs = (b.where(F.col("src") != F.col("dst"))
              .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
              .agg(F.min("t").alias("born")))
-    o = oriented_edges(pairs.select("a", "b")).join(
-        pairs.select(F.least("a", "b").alias("_l"), F.greatest("a", "b").alias("_g"), "born"),
-        (F.least("u", "v") == F.col("_l")) & (F.greatest("u", "v") == F.col("_g"))).select("u", "v", "born")
-    o = o.persist()
-    nbrs = o.groupBy("u").agg(F.map_from_entries(F.collect_list(F.struct("v", "born"))).alias("nb"))
-    j = (o.join(nbrs.select("u", F.col("nb").alias("mu")), "u")
-         .join(nbrs.select(F.col("u").alias("v"), F.col("nb").alias("mv")), "v"))
-    common = F.array_intersect(F.map_keys("mu"), F.map_keys("mv"))
-    tri = j.select("u", "v", F.explode(common).alias("c"), "born", "mu", "mv").select(
-        "u", "v", "c", F.greatest("born", F.element_at("mu", F.col("c")), F.element_at("mv", F.col("c"))).alias("t"))
-    corners = tri.select(F.explode(F.array("u", "v", "c")).alias("id"), "t",
-                         F.lit(1).cast("long").alias("dT"), F.lit(0).cast("long").alias("dd"))
+    corners = triangles_by_birth(pairs).select("id", "t", F.col("triangles").alias("dT"), F.lit(0).cast("long").alias("dd"))
     ends = b.select(F.explode(F.array("src", "dst")).alias("id"), "t",
                     F.lit(0).cast("long").alias("dT"), F.lit(1).cast("long").alias("dd"))
     changes = corners.unionByName(ends).groupBy("id", "t").agg(F.sum("dT").alias("dT"), F.sum("dd").alias("dd"))

@@ -2,6 +2,7 @@ import pytest
 
 from netpulse.graph import Graph
 from netpulse.operators import clustering as cl
+from netpulse.operators.adjacency import simple_pairs
 from netpulse.operators.components import connected_components
 from netpulse.operators.cores import exact_coreness, k_shell
 from netpulse.operators.pagerank import pagerank
@@ -126,3 +127,12 @@ def test_edges_stay_where_they_are(spark):
     above = [line for line in plan.splitlines()[:scan]][-2:]
     assert not any("Exchange" in line for line in above), plan
     placed.release()
+
+
+@pytest.mark.parametrize("pairs_at_once", [30, 10_000])
+def test_triangles_do_not_depend_on_the_number_of_colours(spark, pairs_at_once, monkeypatch):
+    monkeypatch.setattr(cl, "PATHS_AT_ONCE", 50)
+    edges = random_multigraph(12, n=40, m=300)
+    pairs = simple_pairs(Graph.from_edges(edges_df(spark, edges)).edges).selectExpr("a", "b", "a % 3 AS born")
+    got = cl.triangles_by_birth(pairs, pairs_at_once).groupBy("id").sum("triangles").collect()
+    assert {r[0]: r[1] for r in got} == {v: n for v, n in brute.triangles(edges).items() if n}
