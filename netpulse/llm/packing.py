@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 POOL_PIECES = 512
-_CACHED_WORDS = 700_000
+_CACHED_WORDS, _CACHED_CHARS = 700_000, 64
 _TEXTS_AT_ONCE = 200
-_MARK = "\x00"
+_WORD_END = "</w>"
 #: Characters that Python splits at but the tokenizers take for ordinary ones.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -32,7 +33,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 class WordTokenizer:
     """Token ids of whole texts for a vocabulary that never joins text across white space.
 
-    Each word is tokenised once and remembered, up to a bounded number of words."""
+    Each word is tokenised once and remembered, up to a bounded number of words and length."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -40,27 +41,40 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        tokens = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        # Each character of a token stands for one byte, but for the mark of a word's end.
+        self._bytes[list(tokens.values())] = [len(t.removesuffix(_WORD_END)) for t in tokens]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Tokenise new words in one call, between marks whose id no other word can end with."""
-        plain = [w for w in words if _MARK not in w]
-        odd = [w for w in words if _MARK in w]
-        self._known.update(zip(odd, self._encode(odd)))
-        if plain:
-            joined = self._encode([f"{_MARK} {f' {_MARK} '.join(plain)} {_MARK}"])[0]
-            at = np.flatnonzero(np.frombuffer(joined, "<u4") == np.frombuffer(joined[:4], "<u4")) * 4
-            self._known.update((w, joined[a + 4:b]) for w, a, b in zip(plain, at.tolist(), at[1:].tolist()))
+    def _learn(self, words: list[str]) -> None:
+        """Tokenise new words in one call and cut the ids by the bytes that each stands for."""
+        even = [w for w in words if w.isascii() or unicodedata.is_normalized("NFC", w)]
+        ids = np.frombuffer(self._encode([" ".join(even)])[0], "<u4")
+        ends = np.cumsum(self._bytes[ids])
+        wanted = np.cumsum([len(w) if w.isascii() else len(w.lower().encode()) for w in even], dtype=np.int64)
+        cuts = np.searchsorted(ends, wanted)
+        if len(even) and ends[-1] == wanted[-1] and (ends[cuts] == wanted).all():
+            joined, cuts = ids.tobytes(), (4 * (cuts + 1)).tolist()
+            self._known.update((w, joined[a:b]) for w, a, b in zip(even, [0, *cuts], cuts))
+        # What changes its length before it is tokenised is encoded alone.
+        rest = [w for w in words if w not in self._known]
+        self._known.update(zip(rest, self._encode(rest)))
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, as little-endian 32-bit numbers; a null text is empty."""
         words = [[t] if _SEPARATORS.search(t) else t.split() for t in (t or "" for t in texts)]
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        self._learn({w for ws in words for w in ws if w not in self._known})
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, ws)), "<u4") for ws in words]
+        new = list({w for ws in words for w in ws if w not in self._known})
+        self._learn(new)
+        ids = [np.frombuffer(b"".join(map(self._known.__getitem__, ws)), "<u4") for ws in words]
+        for word in new:
+            if len(word) > _CACHED_CHARS:
+                del self._known[word]
+        return ids
 
 
 @lru_cache(maxsize=1)

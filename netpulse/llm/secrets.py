@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FINDINGS = "array<struct<start:int,rule:int,kind:string,end:int>>"
+FINDINGS = "array<struct<start:int,rule:string,kind:string,end:int>>"
 LEDGER = f"blob binary, scanned array<string>, findings {FINDINGS}"
 
 
@@ -51,16 +51,16 @@ RULES = (
 )
 
 
-def find_secrets(text: str, rules: Sequence[tuple[int, Rule]]) -> list[dict]:
-    """The matches of ``(place, rule)`` pairs, leftmost and without overlaps for each rule,
-    in code points with an exclusive end."""
+def find_secrets(text: str, rules: Sequence[Rule]) -> list[dict]:
+    """The matches of the rules, leftmost and without overlaps for each rule, in code points
+    with an exclusive end."""
     lowered, found = text.lower(), []
-    for place, rule in rules:
+    for rule in rules:
         if rule.needs and not any(part in lowered for part in rule.needs):
             continue
         for match in re.finditer(rule.pattern, text):
             if len(match[rule.group]) >= rule.least:
-                found.append({"start": match.start(), "rule": place, "kind": rule.kind, "end": match.end()})
+                found.append({"start": match.start(), "rule": rule.name, "kind": rule.kind, "end": match.end()})
     return found
 
 
@@ -87,7 +87,7 @@ def update_ledger(spark: SparkSession, versions: DataFrame, ledger: str, id_col:
     findings as ``(blob, findings)``, sorted by start and then in the rules' order.
 
     Rows without an id are scanned like others; null texts are empty."""
-    names = {rule.name: (place, rule) for place, rule in enumerate(rules)}
+    names = {rule.name: rule for rule in rules}
     key = F.coalesce(F.col(id_col).cast("string"), F.hex(F.col("blob")))
     rows = versions.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).withColumn("blob", blob_id(F.col("text")))
     blobs = rows.select("blob", key.alias("key")).groupBy("blob").agg(F.min("key").alias("key"))
@@ -105,17 +105,20 @@ def update_ledger(spark: SparkSession, versions: DataFrame, ledger: str, id_col:
 
     (rows.select("blob", "text", key.alias("key")).join(unseen, "key").where(F.col("blob") == F.col("wanted_blob"))
      .select("blob", "text", "scanned").mapInPandas(scan, LEDGER).write.mode("append").parquet(ledger))
-    kinds = F.array(*(F.lit(rule.kind) for rule in rules))
-    return _read_ledger(spark, ledger).select(
-        "blob", F.array_sort(F.filter("findings", lambda f: F.array_contains(kinds, f["kind"]))).alias("findings"))
+    # Blobs also keep what former versions of the rules found.
+    current = F.filter("findings", lambda f: F.array_contains(wanted, f["rule"]))
+    placed = F.transform(current, lambda f: F.struct(f["start"].alias("start"), F.array_position(wanted, f["rule"]).alias("rule"),
+                                                     f["kind"].alias("kind"), f["end"].alias("end")))
+    return _read_ledger(spark, ledger).select("blob", F.array_sort(placed).alias("findings"))
 
 
 def scan_secrets(spark: SparkSession, versions: DataFrame, ledger: str, id_col: str = "doc_id",
                  text_col: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """``(id_col, findings)`` for every row of ``versions``, after :func:`update_ledger`."""
     found = update_ledger(spark, versions, ledger, id_col, text_col, rules)
-    return (versions.select(id_col, blob_id(F.col(text_col)).alias("blob")).join(found, "blob")
-            .select(id_col, "findings"))
+    # Few blobs have findings, so the copies of a common text mostly have nothing to meet.
+    return (versions.select(id_col, blob_id(F.col(text_col)).alias("blob")).join(found.where(F.size("findings") > 0), "blob", "left")
+            .select(id_col, F.coalesce("findings", F.array().cast(found.schema["findings"].dataType)).alias("findings")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text",

@@ -115,7 +115,10 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, id_col: s
     rows = (rows.withColumn("digest", digest).join(copies, "digest", "left")
             .select("page_id", "url", "payload", F.when(F.col("stored") != F.col("page_id"), F.col("stored")).alias("refers_to")))
 
-    sample = (pages.select(F.substring(F.col(html_col), 1, 20_000).alias("html")).where(F.length("html") > 0)
+    # Chosen by a hash in the tasks, so that about as many pages as are needed leave them.
+    one_in = max(1, pages.count() // (2 * SAMPLE_RECORDS))
+    sample = (pages.where(F.pmod(F.xxhash64(url_col, id_col), F.lit(one_in)) == 0)
+              .select(F.substring(F.col(html_col), 1, 20_000).alias("html")).where(F.length("html") > 0)
               .orderBy(F.xxhash64("html")).limit(SAMPLE_RECORDS).collect())
     dictionary = build_dictionary([record(0, "", r["html"].encode(), None, date) for r in sample] or [record(0, "", b"", None, date)])
 
@@ -158,7 +161,8 @@ def read_archives(files: DataFrame, payloads: bool = True, rows_at_once: int = 5
                     if rows:
                         yield _frame(rows, names)
 
-    return files.select("file").repartition("file").mapInPandas(read, RECORDS)
+    # A given number of partitions is kept, where small ones would else be merged into one task.
+    return files.select("file").repartition(max(1, files.count()), "file").mapInPandas(read, RECORDS)
 
 
 def _frame(rows: list[dict], names: list[str]) -> pd.DataFrame:
