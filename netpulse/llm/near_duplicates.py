@@ -18,7 +18,8 @@ exactly, by prefix filtering (Chaudhuri et al., 2006; Xiao et al., 2008): with t
 occurrences of every text in one common order, two similar texts share one of their first
 fifth.  The order puts rare shingles first, so few other texts share one.  Each text is
 first compared with the one that has the fewest rarer shingles before a shared one, such
-as the original of many edited copies, and then with every text of another group."""
+as the original of many edited copies, and then with every text of another group.  Whole
+texts are compared only where their first fifths have enough in common."""
 
 from __future__ import annotations
 
@@ -269,6 +270,26 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
 
+def _possible_pairs(nodes: DataFrame, pairs: DataFrame, ends: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose first marks leave room for enough shared ones.
+
+    Up to the last mark that both texts' first marks reach, all that they share is known.
+    Beyond it they share no more than either has left (Xiao et al., 2008), so no similar
+    pair is lost, and whole texts are compared only where the first marks agree."""
+    known = nodes.join(ends, "node")
+    sides = pairs
+    for end in ("a", "b"):
+        sides = sides.join(known.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"),
+                                        F.col("first_marks").alias(f"first_{end}")), end)
+    reach = F.least(F.element_at("first_a", -1), F.element_at("first_b", -1))
+    sides = sides.withColumn("reach", reach)
+    left = F.least(*(F.col(f"size_{end}") - F.size(F.filter(f"first_{end}", lambda mark: mark <= F.col("reach")))
+                     for end in ("a", "b")))
+    shared = F.size(F.array_intersect("first_a", "first_b")) + left
+    return (sides.where((1 + similarity) * shared >= similarity * (F.col("size_a") + F.col("size_b")) - 1e-6)
+            .select("a", "b").distinct())
+
+
 def _similar_pairs(texts: DataFrame, pairs: DataFrame, ends: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose multisets of shingles are similar enough, by exact count.
 
@@ -319,6 +340,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 
     def linked(groups: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}_pairs")
+        pairs = stored(_possible_pairs(nodes, pairs, stored(_ends(pairs), f"{name}_pair_ends"), similarity), f"{name}_possible")
         links = stored(_similar_pairs(texts, pairs, stored(_ends(pairs), f"{name}_ends"), similarity), f"{name}_links")
         return stored(_merged(spark, groups, links), f"{name}_groups")
 
