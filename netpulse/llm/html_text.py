@@ -33,10 +33,14 @@ _PART = re.compile(
 _ATTRIBUTE = re.compile(r"(?<![^\s/\"'])([^\s=/]++)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S++))")
 _NAMING = frozenset(("class", "id", "role"))
 _NAME = re.compile(r"[a-z]+")
+# Names such as "no-sidebar" tell what a page has or lacks, not what the element is.
+_STATE = re.compile(r"(?<![\w-])(?:no|has|with|without)-[\w-]*")
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = frozenset(("article", "main"))
+_SINGLE = frozenset(("comment", "reply"))
+_COMMENTS = frozenset((".comment", ".comments", ".reply", ".replies"))
 # Elements whose text is not shown as text of the page, and those that may stand in a head.
 _HIDDEN = frozenset("title noscript template svg iframe select button".split())
 _HEAD = frozenset("title noscript template base link meta".split())
@@ -74,34 +78,63 @@ def _features(tag: str, attributes: str) -> tuple[str, ...]:
     if "=" not in attributes:
         return (tag,)
     values = (" ".join(values) for name, *values in _ATTRIBUTE.findall(attributes) if name.lower() in _NAMING)
-    return (tag, *(f".{n}" for n in sorted({n for value in values for n in _NAME.findall(value.lower())})))
+    return (tag, *(f".{n}" for n in sorted({n for value in values for n in _NAME.findall(_STATE.sub(" ", value.lower()))})))
 
 
 def _named_other(e: _Element) -> bool:
     return any(f.lstrip(".") in _OTHER for f in _features(e.tag, e.attributes))
 
 
-def _mark_wrappers(elements: list[_Element]) -> None:
+def _is_other_part(e: _Element) -> bool:
+    """Whether an element is a part of its own, such as a comment or a sidebar.
+
+    One of its names must say so as a whole: "comments" does, "comments-open" may be said
+    of an article.  Only a single comment or reply is one under any longer name."""
+    if e.tag in _OTHER:
+        return True
+    for name, *values in _ATTRIBUTE.findall(e.attributes) if "=" in e.attributes else ():
+        if name.lower() in _NAMING:
+            for value in _STATE.sub(" ", " ".join(values).lower()).split():
+                words = set(_NAME.findall(value))
+                if words and words <= _OTHER or words & _SINGLE:
+                    return True
+    return False
+
+
+def _marks(elements: list[_Element]) -> list[_Element]:
+    """The elements that mark main text: not those that are, or lie in, another part.
+
+    A part around all marks and most of the page, such as a form, is no other part."""
+    tagged = [e for e in elements if e.tag in _MAIN]
+    held = Counter(tagged)
+    for e in reversed(elements[1:]):
+        held[e.parent] += held[e]
+    other: dict[_Element | None, bool] = {None: False}
+    for e in elements if tagged else ():
+        around_all = e.tag not in _MAIN and held[e] == len(tagged) and 2 * e.words > elements[0].words
+        excused = around_all and _COMMENTS.isdisjoint(_features(e.tag, e.attributes)) or e.tag == "body"
+        other[e] = other[e.parent] or not excused and _is_other_part(e)
+    return [e for e in tagged if not other[e]]
+
+
+def _mark_wrappers(elements: list[_Element], marks: list[_Element]) -> None:
     """Mark the elements around the page's main text; their names say nothing of their words.
 
-    The main text is the marked one with the most words.  On a page without a mark, an
-    element is taken to be around it if it holds most words of its parent, and few are
-    left beside it other than in parts with names of their own."""
+    The main text is the marked one with the most words, or else the page.  Within it, an
+    element is taken to be around the text if it holds most words of its parent, and few
+    are left beside it other than in parts with names of their own."""
     for e in elements:
         e.wraps = e.tag in ("", "html", "body")
-    marked = max((e for e in elements if e.tag in _MAIN), key=lambda e: e.words, default=None)
-    if marked is not None:
-        while marked is not None:
-            marked.wraps, marked = True, marked.parent
-        return
+    outer = above = max(marks, key=lambda e: e.words, default=elements[0])
+    while above is not None:
+        above.wraps, above = True, above.parent
     inside: dict[_Element, list[_Element]] = {}
     for e in elements[1:]:
         inside.setdefault(e.parent, []).append(e)
-    outer = elements[0]
     while outer in inside:
         most = max(inside[outer], key=lambda e: e.words)
         beside = outer.words - most.words - sum(e.words for e in inside[outer] if e is not most and _named_other(e))
-        if not (2 * most.words > outer.words and most.words >= 9 * beside):
+        if not (2 * most.words > outer.words and most.words >= 9 * beside) or most.tag != "form" and _is_other_part(most):
             break
         most.wraps, outer = True, most
 
@@ -146,19 +179,25 @@ def read_parts(page: str) -> Iterator[Part]:
 
     for e in reversed(elements[1:]):
         e.parent.words += e.words
-    _mark_wrappers(elements)
+    marks = _marks(elements)
+    _mark_wrappers(elements, marks)
+    marks = set(marks)
     for e in elements:
         above = e.parent
         # Without its end tag, a hidden element would hide all that follows.
         e.hidden = above is not None and above.hidden or e.tag in _HIDDEN and e.closed
-        e.main = above is not None and above.main or e.tag in _MAIN
+        e.main = above is not None and above.main or e in marks
         e.around = above.around if above else ()
         if not e.wraps and len(e.around) < _MOST_NAMES:
             new = tuple(f for f in _features(e.tag, e.attributes) if f not in e.around)
             e.around = e.around + new if new else e.around
     for tag, text, e in parts:
         if not e.hidden and tag.lstrip("/") not in _HIDDEN and tag.lstrip("/") != "head":
-            yield Part(tag, text, () if tag else e.around, e.main)
+            yield Part(tag, text, e.around, e.main)
+
+
+def _speaks_against(around: Sequence[str]) -> bool:
+    return any(f.lstrip(".") in _OTHER for f in around)
 
 
 @dataclass(frozen=True)
@@ -175,8 +214,9 @@ class Weights:
         other = sum(-3.0 for f in around if f.lstrip(".") in _OTHER and f not in self.words)
         return max(-0.25, 1.0 + other + sum(self.words.get(f, 0.0) for f in around))
 
-    def tag(self, name: str) -> float:
-        return self.tags.get(name.lstrip("/"), -0.5)
+    def tag(self, name: str, main: bool = False) -> float:
+        """Below 0, and hardly so where the page itself marks the text around as main text."""
+        return -0.01 if main else self.tags.get(name.lstrip("/"), -0.5)
 
 
 def learn_weights(pages: Sequence[str]) -> Weights:
@@ -189,11 +229,13 @@ def learn_weights(pages: Sequence[str]) -> Weights:
         if not any(p.main and p.text for p in parts):
             continue
         for p in parts:
+            odd = _speaks_against(p.around)
             if p.tag:
-                (tags_in if p.main else tags_out)[p.tag.lstrip("/")] += 1
+                # The tags of a menu say nothing of those elsewhere: its name speaks for itself.
+                if not odd:
+                    (tags_in if p.main else tags_out)[p.tag.lstrip("/")] += 1
             else:
                 n = len(p.text.split())
-                odd = any(f.lstrip(".") in _OTHER for f in p.around)
                 # A list or a table may be part of a menu as well as of an article.
                 for f in (f for f in p.around if f[0] == "." or f in _OTHER):
                     (inside if p.main and not odd else outside)[f] += n
@@ -203,15 +245,15 @@ def learn_weights(pages: Sequence[str]) -> Weights:
     return Weights(words, tags)
 
 
-def main_text(page: str | None, weights: Weights) -> str:
-    """The blocks of the best run, joined by empty lines; white space inside a block is one space.
+def part_scores(parts: Sequence[Part], weights: Weights) -> list[float]:
+    """The score of every tag and stretch of text."""
+    rates = {around: (weights.word(around), _speaks_against(around)) for around in {p.around for p in parts}}
+    return [weights.tag(p.tag, p.main and not rates[p.around][1]) if p.tag else len(p.text.split()) * rates[p.around][0]
+            for p in parts]
 
-    Parts inside the run that speak against main text are left out."""
-    parts = list(read_parts(page or ""))
-    if not parts:
-        return ""
-    rates = {around: weights.word(around) for around in {p.around for p in parts if p.text}}
-    scores = [weights.tag(p.tag) if p.tag else len(p.text.split()) * rates[p.around] for p in parts]
+
+def best_run(scores: Sequence[float]) -> tuple[int, int]:
+    """Start and end of the contiguous run with the largest sum, empty if none is above 0."""
     best, total, start, run = 0.0, 0.0, 0, (0, 0)
     for i, score in enumerate(scores):
         if total <= 0:
@@ -219,11 +261,22 @@ def main_text(page: str | None, weights: Weights) -> str:
         total += score
         if total > best:
             best, run = total, (start, i + 1)
+    return run
+
+
+def main_text(page: str | None, weights: Weights) -> str:
+    """The blocks of the best run, joined by empty lines; white space inside a block is one space.
+
+    Parts inside the run that speak against main text are left out."""
+    parts = list(read_parts(page or ""))
+    if not parts:
+        return ""
+    start, end = best_run(part_scores(parts, weights))
     block, blocks = 0, []
-    for p in parts[run[0]:run[1]]:
+    for p in parts[start:end]:
         if p.tag:
             block += p.tag.lstrip("/") not in _INLINE
-        elif rates[p.around] > 0:
+        elif weights.word(p.around) > 0:
             blocks.append((block, p.text if p.text.strip() else " "))
         if p.tag == "br":
             blocks.append((block, " "))
@@ -232,9 +285,14 @@ def main_text(page: str | None, weights: Weights) -> str:
 
 
 def sample_pages(pages: DataFrame, html_col: str = "html", most: int = SAMPLE_PAGES) -> list[str]:
-    """At most ``most`` pages to learn from."""
+    """At most ``most`` different pages to learn from, of up to 200,000 characters each.
+
+    They are chosen by a hash of their text before any is sent on, so that few more than
+    ``most`` leave the tasks however many pages there are."""
     rows = pages.where(F.length(html_col).between(1, 200_000)).select(html_col)
-    return [row[0] for row in rows.orderBy(F.xxhash64(html_col)).limit(most).collect()]
+    one_in = max(1, pages.count() // most)
+    chosen = rows.where(F.pmod(F.xxhash64(html_col), F.lit(one_in)) == 0).distinct()
+    return [row[0] for row in chosen.orderBy(F.xxhash64(html_col), html_col).limit(most).collect()]
 
 
 def extract_text(pages: DataFrame, weights: Weights, html_col: str = "html", text_col: str = "text") -> DataFrame:

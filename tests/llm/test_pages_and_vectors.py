@@ -42,6 +42,49 @@ def test_elements_without_end_tag_hide_nothing_after_them():
         assert html_text.main_text(PAGE.replace("<article>", f"<article>{lone}"), weights) == want
 
 
+def _prose(name, n):
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+def test_lists_inside_an_article_are_kept():
+    weights = html_text.learn_weights([PAGE.replace("<a>More</a>", "<ul><li>One<li>Two</ul>")] * 10)
+    items = "".join(f"<li>item {i}</li>" for i in range(30))
+    page = f"<body><nav><ul><li>Home</li></ul></nav><article><p>{_prose('a', 40)}</p><ul>{items}</ul><div>{_prose('b', 60)}</div></article>"
+    want = "\n\n".join([_prose("a", 40), *(f"item {i}" for i in range(30)), _prose("b", 60)])
+    assert html_text.main_text(page, weights) == want
+    assert html_text.main_text(page.replace("article>", "section>"), weights) == want
+
+
+def test_names_below_the_mark_do_not_hide_its_text():
+    weights = html_text.learn_weights([PAGE] * 10)
+    for name in ("content no-sidebar", "share-buttons-on", "search-results", "widget-area"):
+        page = f"<body><nav>Home</nav><main><div class='{name}'><p>{_prose('a', 40)}</p><p>{_prose('b', 9)}</p></div></main><footer>End</footer>"
+        assert html_text.main_text(page, weights) == f"{_prose('a', 40)}\n\n{_prose('b', 9)}", name
+
+
+def test_long_comments_are_not_the_article():
+    weights = html_text.learn_weights([PAGE] * 10)
+    news = f"<article><p>{_prose('a', 50)}</p></article>"
+    for comments in (f"<article class='comment'><p>{_prose('c', 300)}</p></article>",
+                     f"<article class='user-comment odd'><p>{_prose('c', 300)}</p></article>",
+                     f"<div id='comments'><article><p>{_prose('c', 300)}</p></article></div>"):
+        for page in (f"<body>{news}{comments}", f"<body><form id='all'>{news}{comments}</form>", f"<body><main>{news}{comments}</main>",
+                     f"<body>{news.replace('article', 'div')}{comments}"):
+            assert html_text.main_text(page, weights) == _prose("a", 50), page[:80]
+
+
+def test_the_scan_finds_the_best_of_all_runs():
+    weights = html_text.learn_weights([PAGE] * 10)
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        page = "".join(rng.choice(["<div>", "</div>", "<p>", "<nav>", "</nav>", "<li>", f"{_prose('w', int(rng.integers(1, 6)))} "], 25))
+        parts = list(html_text.read_parts(page))
+        scores = html_text.part_scores(parts, weights)
+        start, end = html_text.best_run(scores)
+        every = [sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)]
+        assert np.isclose(sum(scores[start:end]), max(every, default=0.0))
+
+
 def test_long_values_and_deep_pages_are_read_whole():
     weights = html_text.learn_weights([PAGE] * 10)
     want = html_text.main_text(PAGE, weights)
