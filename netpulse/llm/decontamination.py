@@ -36,7 +36,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     Items are searched block by block against all documents, each read as a whole.  Items
     of equal text count as the one with the smallest id.  An item of fewer than five words
-    is found only in a text of exactly those words.  Null and empty texts hold nothing."""
+    is found wherever its words stand in a row.  Null and empty texts hold nothing."""
     schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, item_id {items.schema[item_id_col].dataType.simpleString()}, containment double, shared_shingles int, item_shingles int"
     rows = docs.select(id_col, F.col(text_col).alias("_text"))
 

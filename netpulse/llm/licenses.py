@@ -1,18 +1,21 @@
-"""License notices inside documents, by exact lookup of their runs of words."""
+"""License notices and texts inside documents.
+
+Templates are retrieved by MinHash bands over overlapping windows of a text and verified by
+exact containment of their shingles (see :mod:`netpulse.llm.passages`).  SPDX expressions
+are read as such, since one identifier may begin like another."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from netpulse.llm.passages import CONTAINMENT
-from netpulse.llm.words import SHINGLE_WORDS, shingles, word_hashes
+from netpulse.llm.passages import CONTAINMENT, PassageIndex
 
 _TEXTS_AT_ONCE = 500
-_TABLE = np.uint64((1 << 20) - 1)
 _IDENTIFIERS = (
     "0BSD AFL-3.0 AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 CC0-1.0 "
     "CDDL-1.0 CDDL-1.1 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 "
@@ -22,6 +25,11 @@ _CREATIVE_COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 _VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_KNOWN = {name.lower(): name for name in (*_IDENTIFIERS, *(f"CC-{kind}-{version}" for kind in _CREATIVE_COMMONS for version in _VERSIONS))}
+_NAME = r"(?:\([ \t]*)*[A-Za-z0-9.+-]+(?:[ \t]*\))*"
+_OPERATOR = re.compile(r"[ \t]+(?:OR|AND|WITH)[ \t]+")
+_EXPRESSION = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAME}(?:{_OPERATOR.pattern}{_NAME})*)")
+_LATER = re.compile(r"(?:\+|-only|-or-later)$")
 
 # Notices by which common licenses are declared, by SPDX identifier.
 NOTICES = {
@@ -49,6 +57,9 @@ NOTICES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "All rights reserved": "All rights reserved",
     "Apache-2.0 text": "Apache License Version 2.0, January 2004",
+    "Apache-2.0 name": "Apache License 2.0",
+    "BSD-2-Clause name": "BSD 2-Clause",
+    "BSD-3-Clause name": "BSD 3-Clause",
     "MIT title": "The MIT License (MIT)",
     "MIT heading": "MIT License Copyright",
     "MIT licensed": "Licensed under the MIT License",
@@ -74,49 +85,56 @@ NOTICES = {
         "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
         "alter it and redistribute it freely, subject to the following restrictions"),
 }
-NOTICES |= {f"{name} identifier": f"SPDX-License-Identifier: {name}" for name in _IDENTIFIERS}
 for _kind, _title in _CREATIVE_COMMONS.items():
     for _version in _VERSIONS:
         NOTICES |= {
-            f"CC-{_kind}-{_version} identifier": f"SPDX-License-Identifier: CC-{_kind}-{_version}",
             f"CC-{_kind}-{_version} short": f"CC {_kind} {_version}",
             f"CC-{_kind}-{_version} name": f"Creative Commons {_title} {_version}",
             f"CC-{_kind}-{_version} address": f"creativecommons.org/licenses/{_kind.lower()}/{_version}"}
 
 
-class _NoticeIndex:
-    """The distinct runs of words of all notices: of five words, or of all words of a
-    shorter notice."""
-
-    def __init__(self, notices: list[str], containment: float):
-        self.containment, self.sizes, self.runs = containment, np.zeros(len(notices), np.int64), []
-        lengths = np.minimum(word_hashes(notices)[1], SHINGLE_WORDS)
-        for words in np.unique(lengths[lengths > 0]):
-            members = np.flatnonzero(lengths == words)
-            values, counts = shingles(*word_hashes([notices[m] for m in members]), int(words))
-            pairs = pd.DataFrame({"run": values, "notice": np.repeat(members, counts)}).drop_duplicates().sort_values("run")
-            runs, owners = pairs["run"].to_numpy(np.uint64), pairs["notice"].to_numpy()
-            self.sizes += np.bincount(owners, minlength=len(notices))
-            table = np.zeros(int(_TABLE) + 1, bool)
-            table[runs & _TABLE] = True
-            self.runs.append((int(words), runs, owners, table))
-
-    def find(self, texts: list[str | None]) -> pd.DataFrame:
-        """``(text, notice, shared)``: places in both lists, and the distinct runs shared."""
-        hashes, counts = word_hashes(texts)
-        found = [pd.DataFrame({"text": [], "notice": [], "shared": []}, dtype=np.int64)]
-        for words, runs, owners, table in self.runs:
-            values, n = shingles(hashes, counts, words)
-            at = np.flatnonzero(table[values & _TABLE])
-            low, high = (np.searchsorted(runs, values[at], side) for side in ("left", "right"))
-            times = high - low
-            place = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            text = np.repeat(np.searchsorted(np.cumsum(n), at, "right"), times)
-            hits = pd.DataFrame({"text": text, "place": place}).drop_duplicates()
-            hits["notice"] = owners[hits["place"]]
-            found.append(hits.groupby(["text", "notice"]).size().reset_index(name="shared"))
-        every = pd.concat(found, ignore_index=True).astype(np.int64)
-        return every[every["shared"] >= self.containment * self.sizes[every["notice"]]]
+# Full texts of short licenses, without the copyright line.
+_MIT_REST = (
+    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+    "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall "
+    "be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT "
+    "WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR "
+    "A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, "
+    "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
+    "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
+_BSD_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+NOTICES |= {
+    "MIT text": f"{NOTICES['MIT permission'].split(', to deal')[0]}, {_MIT_REST}",
+    "BSD-2-Clause text": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause endorsement": _BSD_ENDORSEMENT}
+
+
+def declared_identifiers(text: str | None) -> set[str]:
+    """The known licenses of all SPDX expressions in a text, such as "Apache-2.0 OR MIT"."""
+    found = set()
+    for expression in _EXPRESSION.findall(text or ""):
+        for name in _OPERATOR.split(expression):
+            known = _KNOWN.get(_LATER.sub("", name.strip("() \t.").lower()))
+            if known:
+                found.add(known)
+    return found
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_col: str = "doc_id",
@@ -124,17 +142,22 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_co
     """``(id_col, license, containment, shared_shingles, license_shingles)``: every template
     of which a row's text holds at least ``containment``, anywhere and whatever its case,
     punctuation and line breaks.  A template of fewer than five words must be there whole.
-    Null and empty texts hold none."""
-    names, index = np.array(list(templates), object), _NoticeIndex(list(templates.values()), containment)
+    Licenses declared by an SPDX expression are returned as well, as "... identifier" with
+    one shingle.  Null and empty texts hold none.
+
+    The templates are sent to every task, so they should be some thousands at most."""
+    names, index = list(templates), PassageIndex(list(templates.values()), containment)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
                 part = batch.iloc[start:start + _TEXTS_AT_ONCE]
-                found = index.find(part["_text"].tolist())
-                sizes, shared = index.sizes[found["notice"]], found["shared"].to_numpy()
-                yield pd.DataFrame({id_col: part[id_col].iloc[found["text"]].to_numpy(), "license": names[found["notice"]],
-                                    "containment": shared / sizes, "shared_shingles": shared, "license_shingles": sizes})
+                rows = [(t, names[n], s, len(index.shingles[n])) for t, n, s in zip(*index.find(part["_text"].tolist()))]
+                rows += [(t, f"{name} identifier", 1, 1) for t, text in enumerate(part["_text"]) for name in sorted(declared_identifiers(text))]
+                if rows:
+                    text, name, shared, sizes = map(np.array, zip(*rows))
+                    yield pd.DataFrame({id_col: part[id_col].iloc[text].to_numpy(), "license": name.astype(object),
+                                        "containment": shared / sizes, "shared_shingles": shared, "license_shingles": sizes})
 
     return docs.select(id_col, docs[text_col].alias("_text")).mapInPandas(
         scan, f"{id_col} {docs.schema[id_col].dataType.simpleString()}, license string, containment double, "

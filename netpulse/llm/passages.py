@@ -6,7 +6,10 @@ passages are partitioned by size, and for each partition a text is seen as windo
 that overlap by half and hold twice the partition's largest size.  A passage then lies
 within one window wherever it starts, and shares at least 0.19 of that window's
 shingles.  With 64 bands of one minimum each, a passage that is there is missed with a
-probability under 0.000002.  Candidates are verified by exact containment."""
+probability under 0.000002.  Candidates are verified by exact containment.
+
+A passage of fewer than five words has no such shingle.  It is found wherever its words
+stand in a row, by looking up every run of as many words."""
 
 from __future__ import annotations
 
@@ -14,7 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from netpulse.llm.words import mix, shingles, word_hashes
+from netpulse.llm.words import SHINGLE_WORDS, mix, shingles, word_hashes
 
 CONTAINMENT = 0.8
 BANDS = 64
@@ -27,20 +30,28 @@ class PassageIndex:
 
     def __init__(self, passages: Sequence[str | None], containment: float = CONTAINMENT):
         self.containment = containment
-        values, counts = shingles(*word_hashes(passages))
+        hashes, words = word_hashes(passages)
+        values, counts = shingles(hashes, words)
         self.shingles = [np.unique(part) for part in np.split(values, np.cumsum(counts)[:-1])] if len(counts) else []
-        self.partitions = []
+        self.partitions, self.short = [], []
+        for length in np.unique(words[(words > 0) & (words < SHINGLE_WORDS)]):
+            members = np.flatnonzero(words == length)
+            runs = shingles(*word_hashes([passages[m] for m in members]), int(length))[0]
+            order = np.argsort(runs, kind="stable")
+            self.short.append((int(length), runs[order], members[order]))
         sizes = np.array([len(s) for s in self.shingles], np.int64)
         largest = 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-        for size in np.unique(largest[sizes > 0]):
-            members = np.flatnonzero((largest == size) & (sizes > 0))
+        long = words >= SHINGLE_WORDS
+        for size in np.unique(largest[long]):
+            members = np.flatnonzero((largest == size) & long)
             minima = np.array([[(self.shingles[m] * a).min() for m in members] for a in _MULTIPLIERS])
             order = np.argsort(minima, axis=1)
             self.partitions.append((int(size), members[order], np.take_along_axis(minima, order, 1)))
 
     def find(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(text, passage, shared)``: places in both lists, and the distinct shingles shared."""
-        values, counts = shingles(*word_hashes(texts))
+        hashes, words = word_hashes(texts)
+        values, counts = shingles(hashes, words)
         begin = np.cumsum(counts) - counts
         pairs: set[tuple[int, int]] = set()
         if not len(values):
@@ -71,10 +82,22 @@ class PassageIndex:
                 for w in np.flatnonzero(seen[window & last]):
                     low, high = (np.searchsorted(minima[band], window[w], side) for side in ("left", "right"))
                     pairs.update((int(text[w]), int(m)) for m in members[band][low:high])
-        found = []
+        found = [(text, passage, 1) for text, passage in self._find_short(hashes, words)]
         for text, passage in sorted(pairs):
             own = self.shingles[passage]
             shared = int(np.isin(own, values[begin[text]:begin[text] + counts[text]]).sum())
             if shared >= self.containment * len(own):
                 found.append((text, passage, shared))
         return tuple(np.array(found, np.int64).reshape(-1, 3).T)
+
+    def _find_short(self, hashes: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
+        """``(text, passage)`` for the passages of fewer than five words."""
+        pairs: set[tuple[int, int]] = set()
+        for length, runs, members in self.short:
+            values, counts = shingles(hashes, words, length)
+            at = np.flatnonzero(np.isin(values, runs))
+            text = np.searchsorted(np.cumsum(counts), at, "right")
+            low, high = (np.searchsorted(runs, values[at], side) for side in ("left", "right"))
+            for t, begin, end in set(zip(text.tolist(), low.tolist(), high.tolist())):
+                pairs.update((t, int(m)) for m in members[begin:end])
+        return pairs

@@ -1,6 +1,7 @@
 """Near duplicates and known passages against brute force, on texts made up for the test."""
 
 import random
+import re
 from collections import Counter
 
 from netpulse.llm import decontamination, licenses, near_duplicates
@@ -108,3 +109,38 @@ def test_short_and_further_notices_are_found_inside_texts(spark):
     rows = [(name, f"some words before\n{notice}\nand some after") for name, notice in notices.items()]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert {(r.doc_id, r.license) for r in found} == {(name, name) for name in notices}
+
+
+def test_spdx_expressions_name_their_own_licenses():
+    found = {"MIT-0": {"MIT-0"}, "Apache-2.0 OR MIT": {"Apache-2.0", "MIT"}, "(GPL-2.0-or-later WITH Classpath-exception-2.0)": {"GPL-2.0"},
+             "MIT and more words": {"MIT"}, "CC-BY-SA-4.0.": {"CC-BY-SA-4.0"}, "Own": set()}
+    for expression, names in found.items():
+        assert licenses.declared_identifiers(f"# SPDX-License-Identifier: {expression}\nimport os") == names
+    assert licenses.declared_identifiers(None) == set()
+
+
+def test_licenses_equal_brute_force(spark):
+    rng = random.Random(8)
+    names = list(licenses.NOTICES)
+    docs = [(i, f"{text(rng, rng.randrange(300))} {licenses.NOTICES[name].upper()}, {text(rng, rng.randrange(900))}") for i, name in enumerate(names)]
+    docs += [(1000, None), (1001, ""), (1002, "the BSD 3-Clause License"), (1003, "licensed under the Apache License 2.0")]
+
+    def runs(value, n):
+        words = re.findall(r"[^\W_]+", (value or "").lower())
+        return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+
+    want = set()
+    for name, notice in licenses.NOTICES.items():
+        n = min(5, len(re.findall(r"[^\W_]+", notice)))
+        own = runs(notice, n)
+        want |= {(i, name) for i, value in docs if len(own & runs(value, n)) >= 0.8 * len(own)}
+    found = licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == want and len(found) == len(want)
+    assert {(1002, "BSD-3-Clause name"), (1003, "Apache-2.0 name")} <= want
+
+
+def test_short_items_are_found_inside_texts(spark):
+    docs = [(1, "They ask: what is two plus two, then?"), (2, "What is TWO plus"), (3, "what is plus two"), (4, None)]
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(7, "What is two plus"), (8, "then"), (9, "?")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found.collect()) == [(1, 7, 1.0), (1, 8, 1.0), (2, 7, 1.0)]
