@@ -8,8 +8,8 @@ within one window wherever it starts, and shares at least 0.19 of that window's
 shingles.  With 64 bands of one minimum each, a passage that is there is missed with a
 probability under 0.000002.  Candidates are verified by exact containment.
 
-A passage of fewer than five words has no such shingle.  It is found wherever its words
-stand in a row, by looking up every run of as many words."""
+A passage of up to five words is a single run of words, which is its own minimum in every
+band.  It is found wherever its words stand in a row, by looking up every run of as many."""
 
 from __future__ import annotations
 
@@ -34,14 +34,14 @@ class PassageIndex:
         values, counts = shingles(hashes, words)
         self.shingles = [np.unique(part) for part in np.split(values, np.cumsum(counts)[:-1])] if len(counts) else []
         self.partitions, self.short = [], []
-        for length in np.unique(words[(words > 0) & (words < SHINGLE_WORDS)]):
+        for length in np.unique(words[(words > 0) & (words <= SHINGLE_WORDS)]):
             members = np.flatnonzero(words == length)
             runs = shingles(*word_hashes([passages[m] for m in members]), int(length))[0]
             order = np.argsort(runs, kind="stable")
             self.short.append((int(length), runs[order], members[order]))
         sizes = np.array([len(s) for s in self.shingles], np.int64)
         largest = 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-        long = words >= SHINGLE_WORDS
+        long = words > SHINGLE_WORDS
         for size in np.unique(largest[long]):
             members = np.flatnonzero((largest == size) & long)
             minima = np.array([[(self.shingles[m] * a).min() for m in members] for a in _MULTIPLIERS])
@@ -91,11 +91,12 @@ class PassageIndex:
         return tuple(np.array(found, np.int64).reshape(-1, 3).T)
 
     def _find_short(self, hashes: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
-        """``(text, passage)`` for the passages of fewer than five words."""
+        """``(text, passage)`` for the passages of up to five words."""
         pairs: set[tuple[int, int]] = set()
         for length, runs, members in self.short:
             values, counts = shingles(hashes, words, length)
-            at = np.flatnonzero(np.isin(values, runs))
+            place = np.minimum(np.searchsorted(runs, values), len(runs) - 1)
+            at = np.flatnonzero(runs[place] == values)
             text = np.searchsorted(np.cumsum(counts), at, "right")
             low, high = (np.searchsorted(runs, values[at], side) for side in ("left", "right"))
             for t, begin, end in set(zip(text.tolist(), low.tolist(), high.tolist())):
