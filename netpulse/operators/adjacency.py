@@ -9,19 +9,6 @@ from netpulse.operators.iterate import Stored
 
 #: Edges of one vertex that are kept together; a vertex with more is a hub.
 HUB_EDGES = 100_000
-#: Vertices up to which a set of them is small enough to send to every task.
-FEW_VERTICES = 500_000
-
-
-def weighted_adjacency(edges: DataFrame) -> DataFrame:
-    """``(x, y, w)``: every edge seen from both ends, repeats merged into a weight.
-
-    ``sum(w)`` over ``x`` is the multigraph total degree: a self-loop row gives
-    ``(u, u)`` twice, so it adds 2."""
-    both = edges.select(F.inline(F.array(
-        F.struct(F.col("src").alias("x"), F.col("dst").alias("y")),
-        F.struct(F.col("dst").alias("x"), F.col("src").alias("y")))))
-    return both.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
 def simple_pairs(edges: DataFrame) -> DataFrame:

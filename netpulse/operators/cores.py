@@ -1,117 +1,151 @@
-"""Shell decomposition by one-pass-per-k peeling, and exact k-core numbers."""
+"""Shell decomposition by one-pass-per-k peeling, and exact k-core numbers.
+
+Both give a vertex the largest level that enough of its edges support, and both are found by
+lowering levels that are too high until none is.  Vertices are dealt into parts by their hash.
+The edges of a part stay where they are, and in each round parts only send each other the
+levels of the vertices at the other ends of their edges."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.graph import Graph
-from netpulse.operators.adjacency import FEW_VERTICES, PlacedEdges, both_directions, simple_pairs, weighted_adjacency
 from netpulse.operators.iterate import Rounds
 
+#: About as many edge ends as one part holds at least, if there are fewer parts than
+#: partitions, and at most.
+FEW_ENDS, ENDS_AT_ONCE = 50_000, 1_000_000
 
-def _few_neighbours(rounds: Rounds, nb: PlacedEdges, changed: DataFrame) -> DataFrame | None:
-    """``(x)``: the neighbours of the changed vertices ``(y)``, or None if they are too many to
-    send to every task; all vertices are then worked on, with the same result."""
-    near = rounds.hold(nb.meet(changed).select("x").distinct())
-    return near if near.count() <= FEW_VERTICES else None
+#: Rows of a part: its own vertices (``peer`` -1), and what it sends to or gets from a peer.
+_OWN = -1
+_HELD = "part int, peer int, ids binary, starts binary, ends binary, weights binary"
+_SENT = "part int, peer int, levels binary, lowered long"
 
 
-def _of(active: DataFrame | None, rows: DataFrame) -> DataFrame:
-    # Counted above, so the broadcast is of a checked size.
-    return rows if active is None else rows.join(F.broadcast(active), "x", "left_semi")
+def _packed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.astype(np.int64).tobytes(), 1)
 
 
-def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000,
-            frontier_share: float = 0.01) -> DataFrame:
-    """``(id, shell)`` by the peeling rule: for k = 1, 2, ... recompute the total
-    (multigraph) degree, remove once every vertex below k, label the survivors k;
-    stop when none is left.  A vertex keeps its last label, 0 if removed at k = 1.
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.int64)
+
+
+def _part_of_edges(rows: pd.DataFrame) -> pd.DataFrame:
+    """The edges ``(x, y, w)`` of one part, sorted by ``x``, and for every peer, the vertices
+    whose levels the part needs from it.  ``ends`` points into those levels, put together by
+    peer; a self-loop points past their end."""
+    part = rows["part"].iloc[0]
+    x, y, home, w = (rows[name].to_numpy() for name in ("x", "y", "home", "w"))
+    order = np.argsort(x, kind="stable")
+    ids, starts = np.unique(x[order], return_index=True)
+    far = np.flatnonzero(x != y)
+    far = far[np.lexsort((y[far], home[far]))]
+    new = np.append(True, y[far][1:] != y[far][:-1])[:len(far)]
+    ends = np.full(len(x), new.sum())
+    ends[far] = np.cumsum(new) - 1
+    needed = far[new]
+    peers, begin = np.unique(home[needed], return_index=True)
+    found = [(part, _OWN, ids.tobytes(), starts.astype(np.int64).tobytes(),
+              ends[order].astype(np.int32).tobytes(), _packed(w[order]))]
+    found += [(peer, part, asked.tobytes(), None, None, None)
+              for peer, asked in zip(peers, np.split(y[needed], begin[1:]))]
+    return pd.DataFrame(found, columns=["part", "peer", "ids", "starts", "ends", "weights"])
+
+
+def _lowered(level: np.ndarray, starts: np.ndarray, value: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For each vertex the largest level that its edges support: those to neighbours valued at
+    least as high weigh as much.  ``level`` is known to be no less than that."""
+    sizes = np.diff(np.append(starts, len(value)))
+    owner = np.repeat(np.arange(len(level)), sizes)
+    high = np.add.reduceat(np.where(value >= level[owner], weight, 0), starts) < level
+    chosen = np.flatnonzero(high[owner])
+    if len(chosen) == 0:
+        return level
+    chosen = chosen[np.lexsort((-value[chosen], owner[chosen]))]
+    begin = np.append(0, np.cumsum(sizes[high])[:-1])
+    total = np.cumsum(weight[chosen])
+    total -= np.repeat(total[begin] - weight[chosen[begin]], sizes[high])
+    level = level.copy()
+    level[high] = np.maximum.reduceat(np.minimum(value[chosen], total), begin)
+    return level
+
+
+def _supported_levels(spark: SparkSession, g: Graph, weight: Column, loops: bool, lift: int,
+                      name: str, max_rounds: int) -> DataFrame:
+    """``(id, level)`` for every vertex of ``g``: the largest levels for which the edges to
+    neighbours with at least ``level - lift`` weigh ``level`` or more; 0 without edges."""
+    edges = g.edges if loops else g.edges.where("src <> dst")
+    partitions, n_ends = int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * edges.count()
+    parts = max(1, min(partitions, n_ends // FEW_ENDS), -(-n_ends // ENDS_AT_ONCE))
+
+    def part_of(end: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.lit(parts)).cast("int")
 
-    This is an upper bound on coreness (a star's hub gets 2).  Peeling takes one
-    round per k.  Instead, the removal round ``r(v)`` (the shell plus one) is
-    computed as a fixed point: ``r(v)`` is the smallest k for which v's
-    self-loop weight plus the edge weight to neighbours with ``r(u) >= k`` is
-    below k.  The peeling outcome is the greatest fixed point of this monotone
-    rule, so starting from ``degree + 1`` and applying it until nothing changes
-    gives exactly the peeling result, in far fewer rounds than the deepest
-    shell.  A round works on per-(vertex, neighbour value) weights: a hub costs one
-    row per distinct neighbour value, not one per neighbour.  Edges stay where they
-    are; once at most ``frontier_share`` of the vertices changed, only their
-    neighbours are recomputed."""
-    adj = weighted_adjacency(g.edges).persist()
-    nb = PlacedEdges(spark, adj.where(F.col("x") != F.col("y")), "y", "x")
-    loops = adj.where(F.col("x") == F.col("y")).select(F.col("x").alias("id"), F.col("w").alias("selfw"))
-    deg = adj.groupBy(F.col("x").alias("id")).agg(F.sum("w").alias("deg"))
-    state = (g.vertices.join(deg, "id", "left").join(loops, "id", "left")
-             .select("id", F.coalesce("selfw", F.lit(0)).cast("long").alias("selfw"),
-                     (F.coalesce("deg", F.lit(0)) + F.lit(1)).cast("long").alias("r")))
-    rounds = Rounds(spark, "k_shell", max_rounds)
-    state = rounds.cut(state)
-    n = state.count()
-    active = None
-    top = F.lit(2 ** 62).cast("long")
+    both = edges.select(F.inline(F.array(F.struct(F.col("src").alias("x"), F.col("dst").alias("y")),
+                                         F.struct(F.col("dst").alias("x"), F.col("src").alias("y")))))
+    dealt = both.select(part_of("x").alias("part"), part_of("y").alias("home"), "x", "y").repartition(partitions, "part")
+    ends = dealt.groupBy("part", "home", "x", "y").agg(weight.cast("long").alias("w"))
+    held = ends.groupBy("part").applyInPandas(_part_of_edges, _HELD).repartition(partitions, "part").persist()
+
+    def next_levels(mine: pd.DataFrame, arrived: pd.DataFrame) -> pd.DataFrame:
+        own = mine["peer"] == _OWN
+        block = mine[own].iloc[0]
+        ids, starts = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["starts"], np.int64)
+        weights = _unpacked(block["weights"])
+        if arrived.empty:
+            before, level = None, np.add.reduceat(weights, starts)
+        else:
+            arrived = arrived.sort_values("peer")
+            before, *values = map(_unpacked, arrived["levels"])
+            values = np.concatenate([*values, [np.iinfo(np.int64).max - lift]]) + lift
+            level = _lowered(before, starts, values[np.frombuffer(block["ends"], np.int32)], weights)
+        changed = len(ids) if before is None else int((level != before).sum())
+        sent = [(block["part"], _OWN, _packed(level), changed)]
+        for peer, asked in mine.loc[~own, ["peer", "ids"]].itertuples(index=False):
+            sent.append((peer, block["part"], _packed(level[np.searchsorted(ids, np.frombuffer(asked, np.int64))]), 0))
+        return pd.DataFrame(sent, columns=["part", "peer", "levels", "lowered"])
+
+    def listed(mine: pd.DataFrame, arrived: pd.DataFrame) -> pd.DataFrame:
+        ids = mine.loc[mine["peer"] == _OWN, "ids"].iloc[0]
+        return pd.DataFrame({"id": np.frombuffer(ids, np.int64), "level": _unpacked(arrived["levels"].iloc[0])})
+
+    rounds = Rounds(spark, name, max_rounds)
+    levels = spark.createDataFrame([], _SENT)
     while True:
         rounds.tick()
-        vals = (_of(active, nb.meet(state.select(F.col("id").alias("y"), F.col("r").alias("c"))))
-                .groupBy("x", "c").agg(F.sum("w").alias("wc")))
-        own = _of(active, state.select(F.col("id").alias("x"), top.alias("c"), F.col("selfw").alias("wc")))
-        w = Window.partitionBy("x").orderBy(F.desc("c"))
-        steps = vals.unionByName(own).select(
-            "x", "c", F.sum("wc").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("weight"),
-            F.coalesce(F.lead("c").over(w), F.lit(0)).alias("below"))
-        cand = F.greatest(F.col("below") + F.lit(1), F.col("weight") + F.lit(1))
-        best = (steps.where(cand <= F.col("c")).groupBy(F.col("x").alias("id"))
-                .agg(F.min(cand).alias("new")))
-        state = rounds.cut(state.join(best, "id", "left").select(
-            "id", "selfw", F.least("r", F.coalesce("new", "r")).alias("r"),
-            (F.coalesce("new", "r") < F.col("r")).alias("changed")))
-        changed = state.where("changed").select(F.col("id").alias("y"))
-        n_changed = changed.count()
-        if n_changed == 0:
+        levels = rounds.cut(held.groupBy("part").cogroup(levels.groupBy("part")).applyInPandas(next_levels, _SENT))
+        if not levels.agg(F.sum("lowered")).first()[0]:
             break
-        active = None if n_changed > frontier_share * n else _few_neighbours(rounds, nb, changed)
-        state = state.select("id", "selfw", "r")
-    nb.release()
-    adj.unpersist()
-    result = state.select("id", (F.col("r") - F.lit(1)).alias("shell"))
-    return result
+    own = levels.where(F.col("peer") == _OWN)
+    found = rounds.keep(held.where(F.col("peer") == _OWN).groupBy("part").cogroup(own.groupBy("part"))
+                        .applyInPandas(listed, "id long, level long"))
+    held.unpersist()
+    rounds.release()
+    return g.vertices.join(found, "id", "left").select("id", F.coalesce("level", F.lit(0)).cast("long").alias("level"))
+
+
+def k_shell(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFrame:
+    """``(id, shell)`` by the peeling rule: for k = 1, 2, ... recompute the total
+    (multigraph) degree, remove once every vertex below k, label the survivors k;
+    stop when none is left.  A vertex keeps its last label, 0 if removed at k = 1.
+
+    This is an upper bound on coreness (a star's hub gets 2).  Peeling takes one round
+    per k.  But a vertex survives k exactly if its edges to vertices that survived k - 1
+    weigh at least k, self-loops included, and the peeling outcome is the greatest solution
+    of this rule.  So lowering levels from the degree on until all comply gives exactly the
+    peeling result, in far fewer rounds than the deepest shell."""
+    return _supported_levels(spark, g, F.count(F.lit(1)), True, 1, "k_shell", max_rounds).withColumnRenamed("level", "shell")
 
 
-def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000,
-                   frontier_share: float = 0.01) -> DataFrame:
+def exact_coreness(spark: SparkSession, g: Graph, max_rounds: int = 10_000) -> DataFrame:
     """``(id, core)``: textbook k-core numbers of the simple undirected graph.
 
-    Starts from each vertex's number of distinct neighbours and repeatedly
-    replaces it with the h-index of its neighbours' values (the largest h with
-    at least h neighbours valued h or more) until nothing changes.  The h-index
-    is taken from per-(vertex, value) counts, so a hub costs one row per distinct
-    neighbour value, not one per neighbour.  Edges stay where they are.  While many
-    vertices change, every vertex is recomputed; once at most ``frontier_share`` of
-    them changed, only their neighbours are.  Vertices with only self-loops get 0."""
-    nb = PlacedEdges(spark, both_directions(simple_pairs(g.edges)), "y", "x")
-    sdeg = nb.edges.groupBy(F.col("x").alias("id")).agg(F.count(F.lit(1)).cast("long").alias("core"))
-    core = g.vertices.join(sdeg, "id", "left").select(
-        "id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
-    rounds = Rounds(spark, "exact_coreness", max_rounds)
-    core = rounds.cut(core)
-    n = core.count()
-    active = None
-    while True:
-        rounds.tick()
-        vals = _of(active, nb.meet(core.select(F.col("id").alias("y"), F.col("core").alias("c"))))
-        counts = vals.groupBy("x", "c").agg(F.count(F.lit(1)).alias("k"))
-        w = Window.partitionBy("x").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
-        h = (counts.select("x", "c", F.sum("k").over(w).alias("atleast"))
-             .groupBy(F.col("x").alias("id")).agg(F.max(F.least("c", "atleast")).cast("long").alias("h")))
-        core = rounds.cut(core.join(h, "id", "left").select(
-            "id", F.least("core", F.coalesce("h", "core")).cast("long").alias("core"),
-            (F.coalesce("h", "core") < F.col("core")).alias("changed")))
-        changed = core.where("changed").select(F.col("id").alias("y"))
-        n_changed = changed.count()
-        if n_changed == 0:
-            break
-        active = None if n_changed > frontier_share * n else _few_neighbours(rounds, nb, changed)
-        core = core.select("id", "core")
-    nb.release()
-    return core.select("id", "core")
+    Starts from each vertex's number of distinct neighbours and repeatedly replaces it with
+    the h-index of its neighbours' values (the largest h with at least h neighbours valued h
+    or more) until nothing changes.  Vertices with only self-loops get 0."""
+    return _supported_levels(spark, g, F.lit(1), False, 0, "exact_coreness", max_rounds).withColumnRenamed("level", "core")

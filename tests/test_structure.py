@@ -2,6 +2,7 @@ import pytest
 
 from netpulse.graph import Graph
 from netpulse.operators import clustering as cl
+from netpulse.operators import cores
 from netpulse.operators.adjacency import simple_pairs
 from netpulse.operators.components import connected_components
 from netpulse.operators.cores import exact_coreness, k_shell
@@ -76,6 +77,16 @@ def test_random_graphs_match_brute_force(spark, seed):
         assert lc[v][2] == pytest.approx(c) and lc[v][3] == pytest.approx(s)
 
 
+@pytest.mark.parametrize("ends_at_once", [40, 10_000])
+def test_shells_and_cores_do_not_depend_on_the_number_of_parts(spark, ends_at_once, monkeypatch):
+    monkeypatch.setattr(cores, "ENDS_AT_ONCE", ends_at_once)
+    edges = random_multigraph(21, n=40, m=160)
+    g = Graph.from_edges(edges_df(spark, edges))
+    assert _as_dict(k_shell(spark, g), "id", "shell") == brute.k_shell(edges)
+    coreness = brute.coreness(edges)
+    assert _as_dict(exact_coreness(spark, g), "id", "core") == {v: coreness.get(v, 0) for v in brute.vertices(edges)}
+
+
 def test_long_path_components(spark):
     edges = [(i + 1, i) for i in range(60)] + [(100, 101), (102, 101)]
     g = Graph.from_edges(edges_df(spark, edges))
