@@ -147,3 +147,14 @@ def test_triangles_do_not_depend_on_the_number_of_colours(spark, pairs_at_once,
     pairs = simple_pairs(Graph.from_edges(edges_df(spark, edges)).edges).selectExpr("a", "b", "a % 3 AS born")
     got = cl.triangles_by_birth(pairs, pairs_at_once).groupBy("id").sum("triangles").collect()
     assert {r[0]: r[1] for r in got} == {v: n for v, n in brute.triangles(edges).items() if n}
+
+
+def test_triangles_are_found_from_the_corner_with_the_fewest_neighbours(spark):
+    from netpulse.operators.iterate import Stored
+    star = spark.createDataFrame([(1, i, 0) for i in range(2, 40)] + [(2, 3, 0)], "a long, b long, born long")
+    numbered, n = cl._numbered(Stored(spark, "test"), star)
+    numbers = _as_dict(numbered, "id", "number")
+    assert n == 39 and sorted(numbers.values()) == list(range(39))
+    assert (numbers[2], numbers[3], numbers[1]) == (36, 37, 38)
+    assert _as_dict(cl.triangles_by_birth(star, 5), "id", "triangles") == {1: 1, 2: 1, 3: 1}
+    assert cl.triangles_by_birth(star.limit(0)).count() == 0
