@@ -87,6 +87,18 @@ def test_shells_and_cores_do_not_depend_on_the_number_of_parts(spark, ends_at_on
     assert _as_dict(exact_coreness(spark, g), "id", "core") == {v: coreness.get(v, 0) for v in brute.vertices(edges)}
 
 
+def test_a_round_of_levels_takes_few_jobs(spark):
+    """On a path, levels are lowered from both ends, one vertex further in each round."""
+    edges = [(i + 1, i) for i in range(30)]
+    spark.sparkContext.setJobGroup("core rounds", "core numbers of a path")
+    try:
+        core = _as_dict(exact_coreness(spark, Graph.from_edges(edges_df(spark, edges))), "id", "core")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert core == {v: 1 for v in range(31)}
+    assert 15 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("core rounds")) < 60
+
+
 def test_long_path_components(spark):
     edges = [(i + 1, i) for i in range(60)] + [(100, 101), (102, 101)]
     g = Graph.from_edges(edges_df(spark, edges))
