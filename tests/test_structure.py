@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from netpulse.graph import Graph
@@ -161,6 +162,13 @@ def test_triangles_do_not_depend_on_the_number_of_colours(spark, pairs_at_once,
     assert {r[0]: r[1] for r in got} == {v: n for v, n in brute.triangles(edges).items() if n}
 
 
+def test_pairs_of_triangles_are_sent_in_few_bytes():
+    for least in (-5, 0, 1_600_000_000):
+        values = np.random.default_rng(1).integers(0, 256, 10_000) + least
+        packed = cl._packed(values)
+        assert (cl._unpacked(packed) == values).all() and len(packed) < 10_200
+
+
 def test_triangles_are_found_from_the_corner_with_the_fewest_neighbours(spark):
     from netpulse.operators.iterate import Stored
     star = spark.createDataFrame([(1, i, 0) for i in range(2, 40)] + [(2, 3, 0)], "a long, b long, born long")
